@@ -11,10 +11,20 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sellstar import schemas as S
+from sellstar.plans import batch_reports as B
+from sellstar.plans import checks as K
 from sellstar.plans import clean as C
+from sellstar.plans import load as L
 from sellstar.plans import model as M
+from sellstar.plans import star_reports as R
+from sellstar.plans import weekly as W
+from sellstar.session import scratch_dir
+from sellstar.sources.exports import export_dimensions, export_fact_backup
 from sellstar.sources.feeds import feed_paths, ingest_feeds
+from sellstar.sources.store import TableStore
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +105,285 @@ def batch_fact(spark: SparkSession, folder: str) -> DataFrame:
 def units_by_week_type_sale_type(spark: SparkSession, folder: str) -> DataFrame:
     """Units and lines by fiscal year, week, product type and sale type of the batch."""
     return M.units_by_week_type_sale_type(_clean(spark, folder))
+
+
+
+# --- reports on the batch ---------------------------------------------------
+
+def units_by_distributor_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, lines and distinct invoices per distributor and sale month."""
+    return B.units_by_distributor_month(_clean(spark, folder))
+
+
+def units_by_state_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, lines and distinct resellers per reseller state and product type."""
+    return B.units_by_state_type(_clean(spark, folder))
+
+
+def top_resellers_per_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    """The five resellers with the most units for each distributor."""
+    return B.top_resellers_per_distributor(_clean(spark, folder))
+
+
+def distributor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distributor's share of units per sale month."""
+    return B.distributor_share_by_month(_clean(spark, folder))
+
+
+def product_type_mix_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product type within each distributor, with the type's share."""
+    return B.product_type_mix_by_distributor(_clean(spark, folder))
+
+
+def cnpj_root_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Resellers grouped by company root."""
+    return B.cnpj_root_summary(_clean(spark, folder))
+
+
+def invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units, parts, date range and returns per distributor invoice."""
+    return B.invoice_summary(_clean(spark, folder))
+
+
+def late_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dated before the batch week, per distributor and sale month."""
+    return B.late_sales_lines(_clean(spark, folder))
+
+
+def date_week_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale dates tagged with more than one fiscal week."""
+    return B.date_week_conflicts(_clean(spark, folder))
+
+
+def distributor_cnpj_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distributor names paired with more than one tier-1 code."""
+    return B.distributor_cnpj_conflicts(_clean(spark, folder))
+
+
+def approx_resellers_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct resellers per fiscal week."""
+    return B.approx_resellers_by_week(_clean(spark, folder))
+
+
+def approx_distinct_invoices_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct invoices per distributor."""
+    return B.approx_distinct_invoices_by_distributor(_clean(spark, folder))
+
+
+def new_resellers_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Resellers absent from the stored dimension, by week of first sale."""
+    return B.new_resellers_by_week(_clean(spark, folder), read_table(spark, folder, "star_reseller"))
+
+
+def product_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored products described differently by this batch."""
+    return B.product_attribute_drift(_clean(spark, folder),
+                                     read_table(spark, folder, "star_product"))
+
+
+def reseller_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reseller attributes that this batch gives differently."""
+    return B.reseller_attribute_drift(_clean(spark, folder),
+                                      read_table(spark, folder, "star_reseller"))
+
+
+def batch_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distributor, batch keys already stored and keys that are new."""
+    return B.batch_key_overlap(_clean(spark, folder), read_table(spark, folder, "star_fact"))
+
+
+# --- reports on the stored star ---------------------------------------------
+
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in S.STAR_TABLES}
+
+
+def star_units_by_month_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and fact rows by year, month, product type and sale type."""
+    t = _star(spark, folder)
+    return R.star_units_by_month_type(t["star_fact"], t["star_date"], t["star_product"],
+                                      t["star_sale_type"])
+
+
+def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten part numbers with the most units in each year."""
+    t = _star(spark, folder)
+    return R.top_products_by_units(t["star_fact"], t["star_date"], t["star_product"])
+
+
+def weekly_units_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per fiscal week with the running total within the year."""
+    t = _star(spark, folder)
+    return R.weekly_units_running_total(t["star_fact"], t["star_date"])
+
+
+def week_over_week_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product type and week with the change from the previous week."""
+    t = _star(spark, folder)
+    return R.week_over_week_units(t["star_fact"], t["star_date"], t["star_product"])
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned and sold units per part number, with the return rate."""
+    t = _star(spark, folder)
+    return R.returns_by_product(t["star_fact"], t["star_product"])
+
+
+def corrected_quantity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts of one line that differ only in quantity."""
+    return R.corrected_quantity_pairs(read_table(spark, folder, "star_fact"))
+
+
+def sale_type_mix_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Sell-out and sell-through units per product type and year."""
+    t = _star(spark, folder)
+    return R.sale_type_mix_by_type(t["star_fact"], t["star_date"], t["star_product"],
+                                   t["star_sale_type"])
+
+
+def approx_qty_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of fact quantity per product type."""
+    t = _star(spark, folder)
+    return R.approx_qty_quantiles_by_type(t["star_fact"], t["star_product"])
+
+
+# --- integrity checks -------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows whose required columns are NULL."""
+    return K.check_not_null(_star(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored key values that occur more than once."""
+    return K.check_unique(_star(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts whose keys point at no dimension member."""
+    return K.check_foreign_keys(_star(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values that break their declared width or integer range."""
+    return K.check_domains(_star(spark, folder))
+
+
+# --- the load ---------------------------------------------------------------
+
+def _accepted(spark: SparkSession, folder: str) -> DataFrame:
+    return L.accepted_lines(_clean(spark, folder))
+
+
+def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines the load refuses, with the first reason."""
+    return L.load_rejects(_clean(spark, folder))
+
+
+def append_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored date dimension extended with this batch's new dates."""
+    return L.append_dim_date(_accepted(spark, folder), read_table(spark, folder, "star_date"))
+
+
+def append_dim_sale_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sale-type dimension extended with this batch's new sale types."""
+    return L.append_dim_sale_type(_accepted(spark, folder),
+                                  read_table(spark, folder, "star_sale_type"))
+
+
+def append_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored product dimension extended with this batch's new part numbers."""
+    return L.append_dim_product(_accepted(spark, folder),
+                                read_table(spark, folder, "star_product"))
+
+
+def append_dim_reseller(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored reseller dimension extended with this batch's new resellers."""
+    return L.append_dim_reseller(_accepted(spark, folder),
+                                 read_table(spark, folder, "star_reseller"))
+
+
+def append_dim_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored distributor dimension extended with this batch's new distributors."""
+    return L.append_dim_distributor(_accepted(spark, folder),
+                                    read_table(spark, folder, "star_distributor"))
+
+
+def _upsert_inputs(spark: SparkSession, folder: str):
+    accepted = _accepted(spark, folder)
+    dates = L.append_dim_date(accepted, read_table(spark, folder, "star_date"))
+    sale_types = L.append_dim_sale_type(accepted, read_table(spark, folder, "star_sale_type"))
+    products = L.append_dim_product(accepted, read_table(spark, folder, "star_product"))
+    return accepted, dates, sale_types, products, read_table(spark, folder, "star_fact")
+
+
+def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact merged with the batch by business key."""
+    return L.fact_upsert(*_upsert_inputs(spark, folder))
+
+
+def fact_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts the upsert would change, and which columns."""
+    return L.fact_upsert_changes(*_upsert_inputs(spark, folder))
+
+
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of the batch, from delivered lines to loaded facts."""
+    return L.batch_reconciliation(_feed(spark, folder), read_table(spark, folder, "star_fact"))
+
+
+def _working_store(spark: SparkSession, folder: str) -> TableStore:
+    """A new store in the shared folder whose first versions are the folder's star tables."""
+    store = TableStore(spark, scratch_dir(spark, "star"))
+    for name in S.STAR_TABLES:
+        store.adopt(name, f"{folder}/{name}.parquet")
+    return store
+
+
+def _load(spark: SparkSession, folder: str, store: TableStore, **kwargs) -> DataFrame:
+    mon, mob = feed_paths(folder)
+    return W.weekly_load(spark, mon, mob, store.root, **kwargs)
+
+
+def weekly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the weekly load against a working copy of the stored star; return the fact."""
+    store = _working_store(spark, folder)
+    _load(spark, folder, store)
+    return store.read("star_fact")
+
+
+def reload_same_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the batch twice; the second run leaves the star as the first left it."""
+    store = _working_store(spark, folder)
+    _load(spark, folder, store)
+    _load(spark, folder, store)
+    return store.read("star_fact")
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str,
+                            stop_after: str = "dimensions") -> DataFrame:
+    """Stop a load after a stage, start it again, and return the final fact."""
+    store = _working_store(spark, folder)
+    try:
+        _load(spark, folder, store, stop_after=stop_after)
+    except W.StoppedAfter:
+        pass
+    _load(spark, folder, store)
+    return store.read("star_fact")
+
+
+def fact_backup_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the batch fact backup and return what reads back."""
+    backups = TableStore(spark, scratch_dir(spark, "backups"))
+    return export_fact_backup(batch_fact(spark, folder), backups)
+
+
+def dimension_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the five batch dimensions, one folder per sheet; rows written per sheet."""
+    clean = _clean(spark, folder)
+    dims = {
+        "dim_date": M.batch_dim_date(clean), "dim_sale_type": M.batch_dim_sale_type(clean),
+        "dim_product": M.batch_dim_product(clean), "dim_reseller": M.batch_dim_reseller(clean),
+        "dim_distributor": M.batch_dim_distributor(clean),
+    }
+    return export_dimensions(dims, TableStore(spark, scratch_dir(spark, "backups")))
