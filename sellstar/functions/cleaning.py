@@ -28,6 +28,22 @@ def na_to_null(c: Column | str, tokens=S.NA_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def na_to_null_text(name: str, tokens=S.NA_TOKENS) -> Column:
+    """``na_to_null`` of a column by name, read as text.
+
+    Built as one SQL expression, which keeps a wide feed's projection cheap
+    to construct.
+    """
+    ref = "`" + name.replace("`", "``") + "`"
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    return F.expr(f"CASE WHEN CAST({ref} AS STRING) IN ({listed}) THEN NULL "
+                  f"ELSE CAST({ref} AS STRING) END")
+
+
 def decimal_number(c: Column | str) -> Column:
     """The text as a double when it is a plain decimal number, else NULL.
 

@@ -21,7 +21,7 @@ from sellstar.plans import load as L
 from sellstar.plans import model as M
 from sellstar.plans import star_reports as R
 from sellstar.plans import weekly as W
-from sellstar.session import scratch_dir
+from sellstar.session import cut_lineage, scratch_dir
 from sellstar.sources.exports import export_dimensions, export_fact_backup
 from sellstar.sources.feeds import feed_paths, ingest_feeds
 from sellstar.sources.store import TableStore
@@ -275,6 +275,11 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
     return L.accepted_lines(_clean(spark, folder))
 
 
+def _accepted_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines, materialised because several steps read them."""
+    return cut_lineage(_accepted(spark, folder))
+
+
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines the load refuses, with the first reason."""
     return L.load_rejects(_clean(spark, folder))
@@ -310,7 +315,7 @@ def append_dim_distributor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _upsert_inputs(spark: SparkSession, folder: str):
-    accepted = _accepted(spark, folder)
+    accepted = _accepted_once(spark, folder)
     dates = L.append_dim_date(accepted, read_table(spark, folder, "star_date"))
     sale_types = L.append_dim_sale_type(accepted, read_table(spark, folder, "star_sale_type"))
     products = L.append_dim_product(accepted, read_table(spark, folder, "star_product"))

@@ -66,6 +66,10 @@ def number_by_order(df: DataFrame, name: str, *, start: Column | int = 1,
     are each small enough for one task) and ``within`` (the order inside a
     block).  ``start`` may be a column, for example a stored maximum + 1
     joined onto every row.
+
+    Rows are shuffled once, by block, and numbered within their block.  The
+    block sizes (one row per block) are summed into offsets and joined back;
+    both branches read the same shuffle, so the input is computed once.
     """
     if block is None:
         block = [F.col("src_file"),
@@ -76,14 +80,14 @@ def number_by_order(df: DataFrame, name: str, *, start: Column | int = 1,
     block_names = [f"_blk{i}" for i in range(len(block))]
     tagged = df.select("*", *[b.alias(n) for b, n in zip(block, block_names)])
 
-    counts = tagged.groupBy(*block_names).count()
-    running = Window.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *block_names, F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset"))
-
     in_block = Window.partitionBy(*block_names).orderBy(*within)
+    ranked = tagged.withColumn("_rn", F.row_number().over(in_block))
+    sizes = ranked.groupBy(*block_names).agg(F.max("_rn").alias("_size"))
+    earlier = Window.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*block_names,
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+
     start_col = F.lit(start) if isinstance(start, int) else start
-    numbered = (tagged.join(offsets, block_names)
-                .withColumn(name, start_col + F.col("_offset")
-                            + F.row_number().over(in_block) - F.lit(1)))
-    return numbered.drop(*block_names, "_offset")
+    numbered = (ranked.join(offsets, block_names)
+                .withColumn(name, start_col + F.col("_offset") + F.col("_rn") - F.lit(1)))
+    return numbered.drop(*block_names, "_offset", "_rn")

@@ -19,6 +19,7 @@ from sellstar.functions.cleaning import fits_int, fits_width
 from sellstar.operators.lookup import lookup_key
 from sellstar.operators.ordering import first_row_per_key, number_by_order
 from sellstar.plans.model import date_parts, reseller_members
+from sellstar.session import cut_lineage
 
 # Widths that make a new reseller or distributor member unfit for the store.
 RESELLER_WIDTHS = [("cnpj_revenda", 18), ("tier1_partner_code", 18), ("distributor_name", 100),
@@ -98,19 +99,38 @@ def _fits(widths) -> F.Column:
     return ok
 
 
-def append_dim_reseller(accepted: DataFrame, star_reseller: DataFrame) -> DataFrame:
-    """The stored reseller dimension plus new reseller codes that fit the store."""
-    candidates = reseller_members(accepted)
+def _unseen(candidates: DataFrame, key: str, seen: DataFrame | None) -> DataFrame:
+    """Candidates whose key was not met in an earlier part of the same delivery."""
+    if seen is None:
+        return candidates
+    return candidates.join(seen.select(F.col(key)).filter(F.col(key).isNotNull()), key,
+                           "left_anti")
+
+
+def append_dim_reseller(accepted: DataFrame, star_reseller: DataFrame,
+                        seen: DataFrame | None = None) -> DataFrame:
+    """The stored reseller dimension plus new reseller codes that fit the store.
+
+    A code is judged by its first line; ``seen`` (codes met in earlier parts
+    of a delivery loaded piecewise) keeps a code whose first line did not fit
+    from entering through a later line.
+    """
+    candidates = _unseen(reseller_members(accepted), "cnpj_revenda", seen)
     candidates = candidates.filter(F.col("cnpj_revenda").isNotNull() & _fits(RESELLER_WIDTHS))
     return _append(star_reseller, candidates, "cnpj_revenda", "drevenda_key", "star_reseller")
 
 
-def append_dim_distributor(accepted: DataFrame, star_distributor: DataFrame) -> DataFrame:
-    """The stored distributor dimension plus new distributor names that fit the store."""
+def append_dim_distributor(accepted: DataFrame, star_distributor: DataFrame,
+                           seen: DataFrame | None = None) -> DataFrame:
+    """The stored distributor dimension plus new distributor names that fit the store.
+
+    ``seen`` works as in ``append_dim_reseller``, on names.
+    """
     first = first_row_per_key(accepted, ["Distributor"], ["Tier1_PartnerCode"])
     candidates = first.select(
         F.col("Distributor").alias("nome_distribuidor"), *S.ORDER_COLUMNS,
         F.col("Tier1_PartnerCode").alias("cnpj_distribuidor"))
+    candidates = _unseen(candidates, "nome_distribuidor", seen)
     candidates = candidates.filter(
         F.col("nome_distribuidor").isNotNull() & _fits(DISTRIBUTOR_WIDTHS))
     return _append(star_distributor, candidates, "nome_distribuidor", "ddist_key",
@@ -159,24 +179,24 @@ def fact_upsert(accepted: DataFrame, star_date: DataFrame, star_sale_type: DataF
     A stored row whose key is in the batch keeps ``fato_id`` and takes every
     other column from the batch row, NULLs included; other stored rows stay as
     they are; a new key gets ``max(fato_id) + 1, + 2, ...`` in order of its
-    first accepted line.  Nothing is deleted.  Both sides are shuffled once by
-    key; the two branches below share that exchange.
+    first accepted line.  Nothing is deleted.
+
+    The batch (one row per key) is materialised once.  Stored rows meet it in
+    a left join, which the planner can turn into a broadcast join when the
+    batch is small, leaving the stored fact unshuffled; new keys are found by
+    an anti join against the stored key column alone.
     """
     schema = S.STORED_SCHEMAS["star_fact"]
-    batch = batch_fact_rows(accepted, star_date, star_sale_type, star_product)
-    b = batch.select("chave_negocio", F.lit(True).alias("_in_batch"), "src_file", "line_no",
+    batch = cut_lineage(batch_fact_rows(accepted, star_date, star_sale_type, star_product))
+    b = batch.select("chave_negocio", F.lit(True).alias("_in_batch"),
                      *[F.col(c).alias(f"_b_{c}") for c in FACT_VALUE_COLUMNS])
-    s = star_fact.to(schema).withColumn("_in_store", F.lit(True))
-    joined = s.join(b, "chave_negocio", "full_outer")
-
     in_batch = F.col("_in_batch").isNotNull()
-    stored_rows = joined.filter(F.col("_in_store").isNotNull()).select(
+    stored_rows = star_fact.to(schema).join(b, "chave_negocio", "left").select(
         "fato_id", "chave_negocio",
         *[F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
           for c in FACT_VALUE_COLUMNS])
-    new_rows = joined.filter(F.col("_in_store").isNull()).select(
-        "chave_negocio", "src_file", "line_no",
-        *[F.col(f"_b_{c}").alias(c) for c in FACT_VALUE_COLUMNS])
+    stored_keys = star_fact.select("chave_negocio").filter(F.col("chave_negocio").isNotNull())
+    new_rows = batch.join(stored_keys, "chave_negocio", "left_anti")
     numbered = number_by_order(new_rows, "fato_id", start=max_key(star_fact, "fato_id") + 1)
     return stored_rows.to(schema).unionByName(numbered.to(schema))
 

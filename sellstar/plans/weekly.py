@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellstar import schemas as S
 from sellstar.plans import checks as K
@@ -58,11 +59,9 @@ def seed_store(store: TableStore, tables: dict[str, DataFrame]) -> None:
         store.replace(name, df)
 
 
-def prepare_batch(spark: SparkSession, mon_path: str, mob_path: str, fmt: str = "parquet",
-                  on_missing: str = "error", excluded_distributor: str = S.EXCLUDED_DISTRIBUTOR,
-                  **feed_options) -> WeeklyBatch:
-    """Read, clean and materialise the batch (lineage cut in the checkpoint folder)."""
-    feed = ingest_feeds(spark, mon_path, mob_path, fmt, on_missing, **feed_options)
+def prepare_batch(feed: DataFrame,
+                  excluded_distributor: str = S.EXCLUDED_DISTRIBUTOR) -> WeeklyBatch:
+    """Clean and materialise a batch of feed lines (lineage cut in the checkpoint folder)."""
     clean = cut_lineage(clean_sales(feed, excluded_distributor=excluded_distributor))
     return WeeklyBatch(clean=clean, accepted=L.accepted_lines(clean))
 
@@ -72,15 +71,28 @@ def _stop(stage: str, stop_after: str | None) -> None:
         raise StoppedAfter(stage)
 
 
-def extend_dimensions(batch: WeeklyBatch, store: TableStore) -> None:
-    """Replace each stored dimension by the stored rows plus new members."""
-    appenders = {
-        "star_date": L.append_dim_date, "star_sale_type": L.append_dim_sale_type,
-        "star_product": L.append_dim_product, "star_reseller": L.append_dim_reseller,
-        "star_distributor": L.append_dim_distributor,
-    }
-    for name, append in appenders.items():
+def extend_dimensions(batch: WeeklyBatch, store: TableStore, piecewise: bool = False) -> None:
+    """Replace each stored dimension by the stored rows plus new members.
+
+    ``piecewise`` is for a delivery loaded in parts (a stream): reseller codes
+    and distributor names met in earlier parts are remembered in the store, so
+    each is judged by its first line only, as in one load of the whole input.
+    """
+    simple = {"star_date": L.append_dim_date, "star_sale_type": L.append_dim_sale_type,
+              "star_product": L.append_dim_product}
+    for name, append in simple.items():
         store.replace(name, append(batch.accepted, store.read(name)))
+    keyed = {"star_reseller": (L.append_dim_reseller, "cnpj_revenda", "cnpj_revenda"),
+             "star_distributor": (L.append_dim_distributor, "nome_distribuidor", "Distributor")}
+    for name, (append, key, source) in keyed.items():
+        seen_name = f"seen_{name}"
+        seen = store.read(seen_name) if piecewise and store.has(seen_name) else None
+        store.replace(name, append(batch.accepted, store.read(name), seen=seen))
+        if piecewise:
+            now = batch.accepted.select(F.col(source).alias(key)).filter(F.col(key).isNotNull())
+            if seen is not None:
+                now = seen.unionByName(now)
+            store.replace(seen_name, now.distinct())
 
 
 def merge_fact(batch: WeeklyBatch, store: TableStore) -> DataFrame:
@@ -108,32 +120,24 @@ def write_backups(batch: WeeklyBatch, backups: TableStore) -> DataFrame:
     return export_dimensions(dims, backups)
 
 
-def weekly_load(spark: SparkSession, mon_path: str, mob_path: str, store_root: str, *,
-                backup_root: str | None = None, fmt: str = "parquet",
-                on_missing: str = "error", excluded_distributor: str = S.EXCLUDED_DISTRIBUTOR,
-                stop_after: str | None = None, publish=None, **feed_options) -> DataFrame:
-    """Run the weekly load and return the stored fact after it.
+def load_batch(batch: WeeklyBatch, store: TableStore, backups: TableStore | None, *,
+               stop_after: str | None = None, publish=None, piecewise: bool = False,
+               checks: bool = True) -> DataFrame:
+    """Apply the stages after ingestion to one batch; return the stored fact.
 
-    ``store_root`` holds the stored star (see ``seed_store``); backups go to
-    ``backup_root`` (default: ``<store_root>/_backups``).  ``stop_after`` ends
-    the run after the named stage with ``StoppedAfter``, to rehearse a restart.
-    ``publish``, when given, is called with the store after the fact merge
-    (for example to publish the star to a database); the backups are written
-    even when it fails, and its error is raised afterwards.
+    ``piecewise`` is for one delivery loaded in parts, such as the
+    micro-batches of a stream: rejects are added to those already stored
+    instead of replacing them, and dimensions remember the keys met so far.
+    ``checks`` writes the integrity report of the new star.
     """
-    if stop_after is not None and stop_after not in STAGES:
-        raise ValueError(f"unknown stage {stop_after!r}; stages are {STAGES}")
-    store = TableStore(spark, store_root)
-    backups = TableStore(spark, backup_root or f"{store_root}/_backups")
-
-    batch = prepare_batch(spark, mon_path, mob_path, fmt, on_missing, excluded_distributor,
-                          **feed_options)
-    _stop("ingest", stop_after)
-
-    store.replace(REJECTS, L.load_rejects(batch.clean))
+    rejects = L.load_rejects(batch.clean)
+    if piecewise and store.has(REJECTS):
+        earlier = store.read(REJECTS)
+        rejects = earlier.unionByName(rejects).dropDuplicates(["src_file", "line_no"])
+    store.replace(REJECTS, rejects)
     _stop("rejects", stop_after)
 
-    extend_dimensions(batch, store)
+    extend_dimensions(batch, store, piecewise)
     _stop("dimensions", stop_after)
 
     fact = merge_fact(batch, store)
@@ -146,11 +150,36 @@ def weekly_load(spark: SparkSession, mon_path: str, mob_path: str, store_root: s
         except Exception as err:
             publish_error = err
 
-    store.replace(INTEGRITY_REPORT, K.integrity_report(star_of(store)))
+    if checks:
+        store.replace(INTEGRITY_REPORT, K.integrity_report(star_of(store)))
     _stop("checks", stop_after)
 
-    write_backups(batch, backups)
+    if backups is not None:
+        write_backups(batch, backups)
     if publish_error is not None:
         raise publish_error
     _stop("backups", stop_after)
     return fact
+
+
+def weekly_load(spark: SparkSession, mon_path: str, mob_path: str, store_root: str, *,
+                backup_root: str | None = None, fmt: str = "parquet",
+                on_missing: str = "error", excluded_distributor: str = S.EXCLUDED_DISTRIBUTOR,
+                stop_after: str | None = None, publish=None, **feed_options) -> DataFrame:
+    """Run the weekly load and return the stored fact after it.
+
+    ``store_root`` holds the stored star (see ``seed_store``); backups go to
+    ``backup_root`` (default: ``<store_root>/_backups``).  ``stop_after`` ends
+    the run after the named stage with ``StoppedAfter``, to rehearse a restart.
+    ``publish``, when given, is called with the store after the fact merge
+    (for example to publish the star to a database); the backups are written
+    even when it fails, and its error is raised afterwards.
+    """
+    if stop_after is not None and stop_after not in STAGES:
+        raise ValueError(f"unknown stage {stop_after!r}; stages are {STAGES}")
+    store = TableStore(spark, store_root)
+    backups = TableStore(spark, backup_root or f"{store_root}/_backups")
+    feed = ingest_feeds(spark, mon_path, mob_path, fmt, on_missing, **feed_options)
+    batch = prepare_batch(feed, excluded_distributor)
+    _stop("ingest", stop_after)
+    return load_batch(batch, store, backups, stop_after=stop_after, publish=publish)

@@ -59,15 +59,21 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
 
-    The checkpoint folder comes from the session (``spark.checkpoint.dir``).
-    Without one the frame is returned as is: every job here is deterministic,
-    so recomputing lost partitions gives the same rows.
+    Used where one intermediate result feeds several later steps, so it is
+    computed once and survives the loss of an executor.  The folder comes from
+    the session (``spark.checkpoint.dir``); in local mode a fresh temporary
+    folder stands in when it is unset.  On a cluster without the setting the
+    frame is returned as is: every job here is deterministic, so recomputing
+    lost partitions gives the same rows.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif _is_local(spark):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="sellstar-checkpoints-"))
+        else:
             return df
-        sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellstar import schemas as S
-from sellstar.functions.cleaning import na_to_null
+from sellstar.functions.cleaning import na_to_null_text
 from sellstar.operators.ordering import number_by_order
 
 
@@ -41,10 +41,8 @@ def _align(raw: DataFrame, src_file: int, path: str) -> DataFrame:
                if c not in present and c not in S.OPTIONAL_FEED_COLUMNS]
     if missing:
         raise FeedLayoutError(f"feed {path} lacks contract columns: {missing}")
-    cols = []
-    for c in S.FEED_COLUMNS:
-        value = F.col(c).cast("string") if c in present else F.lit(None).cast("string")
-        cols.append(na_to_null(value).alias(c))
+    cols = [na_to_null_text(c).alias(c) if c in present
+            else F.lit(None).cast("string").alias(c) for c in S.FEED_COLUMNS]
     return raw.select(F.lit(src_file).cast("int").alias("src_file"),
                       F.col("line_no").cast("long").alias("line_no"), *cols)
 
@@ -66,14 +64,27 @@ def read_parquet_feed(spark: SparkSession, path: str, src_file: int,
         raise MissingFeedError(f"feed not found: {path}") from err
     if "line_no" not in raw.columns:
         raise FeedLayoutError(f"feed {path} has no line_no column")
-    return _align(raw, src_file, path)
+    return _align(spread(raw), src_file, path)
+
+
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A feed delivered as a few large row groups would otherwise be parsed by a
+    few tasks.  Large feeds come in many splits and pass through untouched.
+    Source order lives in ``line_no``, so moving rows changes no result.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
 
 
 def read_csv_feed(spark: SparkSession, path: str, src_file: int, sep: str = ";",
                   encoding: str = "UTF-8", on_missing: str = "error") -> DataFrame:
     """Read one delimited feed with a header row, aligned to the contract.
 
-    Every column is read as text (no inference).  ``line_no`` is the line of
+    Every column is read as text (no inference), blanks kept.  ``line_no`` is the line of
     the row in its file with the header as line 1; when ``path`` holds several
     files they follow in path order.  Rows are numbered by file, split start
     and position within the split, so no task ever sees more than one split.
@@ -82,6 +93,8 @@ def read_csv_feed(spark: SparkSession, path: str, src_file: int, sep: str = ";",
         raw = (spark.read.option("header", True).option("sep", sep)
                .option("encoding", encoding).option("escape", '"')
                .option("inferSchema", False).option("mode", "PERMISSIVE")
+               .option("ignoreLeadingWhiteSpace", False)
+               .option("ignoreTrailingWhiteSpace", False)
                .csv(path))
     except AnalysisException as err:
         if not _path_missing(err):

@@ -37,6 +37,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, tuple[int, str]] | None = None
 
     @property
     def _log(self) -> str:
@@ -48,15 +49,22 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def refresh(self) -> dict[str, tuple[int, str]]:
+        """Read the commit log again (after another process committed)."""
+        latest = (self._commits().groupBy("table_name")
+                  .agg(F.max_by(F.struct("seq", "path"), "seq").alias("v")))
+        self._known = {r["table_name"]: (r["v"]["seq"], r["v"]["path"])
+                       for r in latest.collect()}
+        return self._known
+
     def current(self) -> dict[str, tuple[int, str]]:
         """Newest committed version of every table: name -> (seq, path).
 
         The commit log has a handful of rows per load, so its summary (one row
-        per table) is read on the driver.
+        per table) is read on the driver once and then kept up to date by this
+        store's own commits.
         """
-        latest = (self._commits().groupBy("table_name")
-                  .agg(F.max_by(F.struct("seq", "path"), "seq").alias("v")))
-        return {r["table_name"]: (r["v"]["seq"], r["v"]["path"]) for r in latest.collect()}
+        return dict(self._known) if self._known is not None else self.refresh()
 
     def tables(self) -> list[str]:
         return sorted(self.current())
@@ -87,6 +95,7 @@ class TableStore:
         seq = max((s for s, _ in self.current().values()), default=0) + 1
         row = self.spark.createDataFrame([(name, seq, path)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._log)
+        self._known = {**self.current(), name: (seq, path)}
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
         for name, df in tables.items():
