@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from sellstar import schemas as S
 from sellstar.plans import batch_reports as B
 from sellstar.plans import checks as K
 from sellstar.plans import clean as C
+from sellstar.plans import enrich as E
 from sellstar.plans import load as L
 from sellstar.plans import model as M
 from sellstar.plans import star_reports as R
@@ -38,7 +40,13 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_sales(_feed(spark, folder))
+    """The folder's clean lines, kept (memory, then disk) for every job that reads them.
+
+    Most jobs read the clean lines more than once (dimensions, lookups,
+    reports).  Identical plans share one cache entry, so all jobs on the same
+    folder parse the feeds once.
+    """
+    return C.clean_sales(_feed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --- ingestion and cleaning -------------------------------------------------
@@ -340,8 +348,7 @@ def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def _working_store(spark: SparkSession, folder: str) -> TableStore:
     """A new store in the shared folder whose first versions are the folder's star tables."""
     store = TableStore(spark, scratch_dir(spark, "star"))
-    for name in S.STAR_TABLES:
-        store.adopt(name, f"{folder}/{name}.parquet")
+    store.adopt_many({name: f"{folder}/{name}.parquet" for name in S.STAR_TABLES})
     return store
 
 
@@ -392,3 +399,30 @@ def dimension_export(spark: SparkSession, folder: str) -> DataFrame:
         "dim_distributor": M.batch_dim_distributor(clean),
     }
     return export_dimensions(dims, TableStore(spark, scratch_dir(spark, "backups")))
+
+
+# --- enrichment -------------------------------------------------------------
+
+def fill_reserved_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact with reserved ids filled for this batch's keys."""
+    return E.fill_reserved_ids(_accepted(spark, folder), read_table(spark, folder, "star_fact"),
+                               read_table(spark, folder, "star_reseller"),
+                               read_table(spark, folder, "star_distributor"))
+
+
+def reseller_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids of the batch and the reseller dimension grouped by company."""
+    return E.reseller_identity_groups(_clean(spark, folder),
+                                      read_table(spark, folder, "star_reseller"))
+
+
+def weekly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next weeks' units per product type and sale type from the stored history."""
+    t = _star(spark, folder)
+    return E.weekly_units_forecast(t["star_fact"], t["star_date"], t["star_product"],
+                                   t["star_sale_type"])
+
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All four integrity checks of the stored star in one table."""
+    return K.integrity_report(_star(spark, folder))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellstar.schemas import ORDER_COLUMNS
+from sellstar.session import cut_lineage
 
 # Lines per numbering block.  A block is numbered by one task, so this bounds
 # the rows any task sorts; the offset table has one row per block.
@@ -67,9 +68,10 @@ def number_by_order(df: DataFrame, name: str, *, start: Column | int = 1,
     block).  ``start`` may be a column, for example a stored maximum + 1
     joined onto every row.
 
-    Rows are shuffled once, by block, and numbered within their block.  The
-    block sizes (one row per block) are summed into offsets and joined back;
-    both branches read the same shuffle, so the input is computed once.
+    Rows are shuffled once, by block, and numbered within their block; the
+    numbered rows are materialised in the checkpoint folder, so the input is
+    computed once.  The block sizes (one row per block) are summed into
+    offsets and joined back.
     """
     if block is None:
         block = [F.col("src_file"),
@@ -81,7 +83,7 @@ def number_by_order(df: DataFrame, name: str, *, start: Column | int = 1,
     tagged = df.select("*", *[b.alias(n) for b, n in zip(block, block_names)])
 
     in_block = Window.partitionBy(*block_names).orderBy(*within)
-    ranked = tagged.withColumn("_rn", F.row_number().over(in_block))
+    ranked = cut_lineage(tagged.withColumn("_rn", F.row_number().over(in_block)))
     sizes = ranked.groupBy(*block_names).agg(F.max("_rn").alias("_size"))
     earlier = Window.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*block_names,

@@ -72,27 +72,28 @@ def _stop(stage: str, stop_after: str | None) -> None:
 
 
 def extend_dimensions(batch: WeeklyBatch, store: TableStore, piecewise: bool = False) -> None:
-    """Replace each stored dimension by the stored rows plus new members.
+    """Replace the stored dimensions by the stored rows plus new members, all at once.
 
     ``piecewise`` is for a delivery loaded in parts (a stream): reseller codes
     and distributor names met in earlier parts are remembered in the store, so
     each is judged by its first line only, as in one load of the whole input.
     """
-    simple = {"star_date": L.append_dim_date, "star_sale_type": L.append_dim_sale_type,
-              "star_product": L.append_dim_product}
-    for name, append in simple.items():
-        store.replace(name, append(batch.accepted, store.read(name)))
+    new = {"star_date": L.append_dim_date(batch.accepted, store.read("star_date")),
+           "star_sale_type": L.append_dim_sale_type(batch.accepted,
+                                                    store.read("star_sale_type")),
+           "star_product": L.append_dim_product(batch.accepted, store.read("star_product"))}
     keyed = {"star_reseller": (L.append_dim_reseller, "cnpj_revenda", "cnpj_revenda"),
              "star_distributor": (L.append_dim_distributor, "nome_distribuidor", "Distributor")}
     for name, (append, key, source) in keyed.items():
         seen_name = f"seen_{name}"
         seen = store.read(seen_name) if piecewise and store.has(seen_name) else None
-        store.replace(name, append(batch.accepted, store.read(name), seen=seen))
+        new[name] = append(batch.accepted, store.read(name), seen=seen)
         if piecewise:
             now = batch.accepted.select(F.col(source).alias(key)).filter(F.col(key).isNotNull())
             if seen is not None:
                 now = seen.unionByName(now)
-            store.replace(seen_name, now.distinct())
+            new[seen_name] = now.distinct()
+    store.replace_many(new)
 
 
 def merge_fact(batch: WeeklyBatch, store: TableStore) -> DataFrame:

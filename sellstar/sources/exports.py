@@ -28,11 +28,10 @@ def export_dimensions(dimensions: dict[str, DataFrame], backups: TableStore) ->
     ``dimensions`` maps ``dim_date``, ``dim_sale_type``, ``dim_product``,
     ``dim_reseller`` and ``dim_distributor`` to the batch dimensions.
     """
-    counts = []
-    for name, sheet in S.SHEET_NAMES.items():
-        written = backups.replace(sheet, dimensions[name])
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(sheet).alias("sheet"), "rows"))
+    written = backups.replace_many(
+        {sheet: dimensions[name] for name, sheet in S.SHEET_NAMES.items()})
+    counts = [written[sheet].agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(sheet).alias("sheet"), "rows") for sheet in S.SHEET_NAMES.values()]
     union = counts[0]
     for df in counts[1:]:
         union = union.unionByName(df)

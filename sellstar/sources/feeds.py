@@ -12,6 +12,7 @@ file order itself (see ``read_csv_feed``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +72,15 @@ def spread(raw: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     A feed delivered as a few large row groups would otherwise be parsed by a
-    few tasks.  Large feeds come in many splits and pass through untouched.
+    few tasks.  Its rows are redistributed once and kept (memory, then disk)
+    for every job that reads them; the cache also stops the parsing filters
+    from being pushed back into the few scan tasks.  Large feeds come in many
+    splits and pass through untouched, keeping scan pruning and pushdown.
     Source order lives in ``line_no``, so moving rows changes no result.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
+        return raw.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
     return raw
 
 

@@ -79,12 +79,33 @@ class TableStore:
             raise KeyError(f"table {name!r} has no committed version in {self.root}")
         return self.spark.read.parquet(versions[name][1])
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new version of ``name``, commit it and return it read back."""
+    def _write_version(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        self.adopt(name, path)
-        return self.spark.read.parquet(path)
+        return path
+
+    def _commit(self, paths: dict[str, str]) -> None:
+        """Make the given versions visible together: one append to the commit log."""
+        seq = max((s for s, _ in self.current().values()), default=0) + 1
+        rows = [(name, seq, path) for name, path in paths.items()]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self._log)
+        self._known = {**self.current(), **{name: (seq, path) for name, path in paths.items()}}
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new version of ``name``, commit it and return it read back."""
+        return self.replace_many({name: df})[name]
+
+    def replace_many(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write new versions of several tables and commit them at once.
+
+        Readers see either all the old versions or all the new ones.  Returns
+        each table read back from its new version.
+        """
+        paths = {name: self._write_version(name, df) for name, df in tables.items()}
+        self._commit(paths)
+        return {name: self.spark.read.schema(tables[name].schema).parquet(path)
+                for name, path in paths.items()}
 
     def adopt(self, name: str, path: str) -> None:
         """Commit an existing Parquet folder or file as the new version of ``name``.
@@ -92,11 +113,8 @@ class TableStore:
         The store only reads from ``path``; later replacements write elsewhere.
         This starts a store from tables kept outside it without copying them.
         """
-        seq = max((s for s, _ in self.current().values()), default=0) + 1
-        row = self.spark.createDataFrame([(name, seq, path)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self._log)
-        self._known = {**self.current(), name: (seq, path)}
+        self.adopt_many({name: path})
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            self.replace(name, df)
+    def adopt_many(self, paths: dict[str, str]) -> None:
+        """``adopt`` for several tables, committed at once."""
+        self._commit(paths)
