@@ -361,7 +361,7 @@ def weekly_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the weekly load against a working copy of the stored star; return the fact."""
     store = _working_store(spark, folder)
     _load(spark, folder, store)
-    return store.read("star_fact")
+    return TableStore(spark, store.root).read("star_fact")
 
 
 def reload_same_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +369,7 @@ def reload_same_batch(spark: SparkSession, folder: str) -> DataFrame:
     store = _working_store(spark, folder)
     _load(spark, folder, store)
     _load(spark, folder, store)
-    return store.read("star_fact")
+    return TableStore(spark, store.root).read("star_fact")
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str,
@@ -381,7 +381,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str,
     except W.StoppedAfter:
         pass
     _load(spark, folder, store)
-    return store.read("star_fact")
+    return TableStore(spark, store.root).read("star_fact")
 
 
 def fact_backup_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,8 +171,19 @@ FACT_VALUE_COLUMNS = ["data_key", "tipo_venda_key", "produto_key", *S.RESERVED_I
                       "QTY", "Invoice_Number", "Projeto"]
 
 
+def sale_month(business_key: str = "chave_negocio") -> F.Column:
+    """The ``yyyyMM`` sale month of the date inside a business key (``none`` when absent).
+
+    The date is part of the key, so a fact never moves between months: the
+    stored fact is kept in one part per sale month.
+    """
+    month = F.regexp_extract(F.col(business_key), r"_([0-9]{6})[0-9]{2}_[^_]*$", 1)
+    return F.when(month != "", month).otherwise(F.lit("none"))
+
+
 def fact_upsert(accepted: DataFrame, star_date: DataFrame, star_sale_type: DataFrame,
-                star_product: DataFrame, star_fact: DataFrame) -> DataFrame:
+                star_product: DataFrame, star_fact: DataFrame,
+                next_id: int | None = None) -> DataFrame:
     """The stored fact merged with the batch by business key.
 
     Per key the batch keeps its last accepted line (quantities are not added).
@@ -185,6 +196,10 @@ def fact_upsert(accepted: DataFrame, star_date: DataFrame, star_sale_type: DataF
     a left join, which the planner can turn into a broadcast join when the
     batch is small, leaving the stored fact unshuffled; new keys are found by
     an anti join against the stored key column alone.
+
+    ``star_fact`` may be only the stored rows of the sale days the batch
+    touches (a key's day is inside the key); ``next_id`` is then the first
+    free ``fato_id`` of the whole stored fact.
     """
     schema = S.STORED_SCHEMAS["star_fact"]
     batch = cut_lineage(batch_fact_rows(accepted, star_date, star_sale_type, star_product))
@@ -197,7 +212,8 @@ def fact_upsert(accepted: DataFrame, star_date: DataFrame, star_sale_type: DataF
           for c in FACT_VALUE_COLUMNS])
     stored_keys = star_fact.select("chave_negocio").filter(F.col("chave_negocio").isNotNull())
     new_rows = batch.join(stored_keys, "chave_negocio", "left_anti")
-    numbered = number_by_order(new_rows, "fato_id", start=max_key(star_fact, "fato_id") + 1)
+    start = next_id if next_id is not None else max_key(star_fact, "fato_id") + 1
+    numbered = number_by_order(new_rows, "fato_id", start=start)
     return stored_rows.to(schema).unionByName(numbered.to(schema))
 
 

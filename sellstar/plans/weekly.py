@@ -30,7 +30,7 @@ from sellstar.plans.clean import clean_sales
 from sellstar.session import cut_lineage
 from sellstar.sources.exports import export_dimensions, export_fact_backup
 from sellstar.sources.feeds import ingest_feeds
-from sellstar.sources.store import TableStore
+from sellstar.sources.store import WHOLE, TableStore
 
 STAGES = ("ingest", "rejects", "dimensions", "fact", "checks", "backups")
 REJECTS = "load_rejects"
@@ -97,11 +97,27 @@ def extend_dimensions(batch: WeeklyBatch, store: TableStore, piecewise: bool = F
 
 
 def merge_fact(batch: WeeklyBatch, store: TableStore) -> DataFrame:
-    """Replace the stored fact by its merge with the batch, once complete."""
+    """Merge the batch into the stored fact, rewriting only the sale months it touches.
+
+    The stored fact is kept in one part per sale month.  Only the parts of the
+    months in the batch's keys (and any rows not yet split by month) are read,
+    merged and rewritten; the other parts carry over unchanged.  The new
+    version becomes visible at once, when complete.
+    """
+    spark = store.spark
+    schema = S.STORED_SCHEMAS["star_fact"]
+    touched = {r[0] for r in batch.accepted.filter(F.col("chave_negocio").isNotNull())
+               .select(L.sale_month().alias("m")).distinct().collect()}
+    parts = store.parts("star_fact")
+    affected = [p for p in parts if p in touched or p == WHOLE]
+    keep = {p: path for p, path in parts.items() if p not in affected}
+    stored = store.read("star_fact", affected) if affected else spark.createDataFrame([], schema)
+    next_id = L.max_key(store.read("star_fact"), "fato_id") + 1
     merged = L.fact_upsert(batch.accepted, store.read("star_date"),
                            store.read("star_sale_type"), store.read("star_product"),
-                           store.read("star_fact"))
-    return store.replace("star_fact", merged)
+                           stored.to(schema), next_id=next_id)
+    return store.replace_parts("star_fact", merged.withColumn("_sale_month", L.sale_month()),
+                               "_sale_month", keep)
 
 
 def star_of(store: TableStore) -> dict[str, DataFrame]:

@@ -115,3 +115,18 @@ def test_quantiles_are_within_one_percent_of_rank(spark, medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_load_jobs_return_the_loaded_fact(spark, small, reference_run):
+    for job in (jobs.weekly_load, jobs.reload_same_batch, jobs.resume_interrupted_load):
+        assert rows_of_spark(job(spark, small)) == reference_run["star_fact"]
+
+
+def test_fact_parts_follow_sale_month(spark, small):
+    store = _store_from(spark, small)
+    weekly_load(spark, *feed_paths(small), store.root)
+    parts = TableStore(spark, store.root).parts("star_fact")
+    assert "" not in parts and all(len(p) == 6 or p == "none" for p in parts)
+    for part, path in parts.items():
+        keys = [r[0] for r in spark.read.parquet(path).select("chave_negocio").collect()]
+        assert all(k.rsplit("_", 2)[1][:6] == part for k in keys)
