@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sellstar import schemas as S
 from sellstar.plans import batch_reports as B

@@ -10,7 +10,7 @@ import math
 import os
 import tempfile
 from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -98,4 +98,4 @@ def assert_same_rows(df, con, sql, columns=None):
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
 
 
-__all__ = ["assert_same_rows", "duck", "data_dir", "date"]
+__all__ = ["assert_same_rows", "duck", "data_dir"]
