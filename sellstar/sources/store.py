@@ -148,7 +148,11 @@ class TableStore:
         version, which are carried over without being read or copied.
         """
         folder = self._new_folder(name)
-        df.write.mode("errorifexists").partitionBy(part_column).parquet(folder)
+        # Rebalance by part: adaptive execution writes each part from few tasks,
+        # splitting a large part into pieces of the advisory size, so parts get
+        # few, well-sized files instead of one file per part and task.
+        (df.hint("rebalance", part_column)
+         .write.mode("errorifexists").partitionBy(part_column).parquet(folder))
         try:
             written = (self.spark.read.parquet(folder).select(part_column).distinct()
                        .collect())
