@@ -139,13 +139,15 @@ class TableStore:
                 for name, path in paths.items()}
 
     def replace_parts(self, name: str, df: DataFrame, part_column: str,
-                      keep: dict[str, str]) -> DataFrame:
+                      keep: dict[str, str],
+                      together: dict[str, DataFrame] | None = None) -> DataFrame:
         """Commit a version of ``name`` made of ``keep`` and the parts written from ``df``.
 
         ``df`` holds the rewritten rows with their part name in ``part_column``
         (dropped from the stored rows); each distinct part becomes a part of
         the new version.  ``keep`` names unchanged parts of the previous
         version, which are carried over without being read or copied.
+        ``together`` holds whole tables to replace in the same commit.
         """
         folder = self._new_folder(name)
         # Rebalance by part: adaptive execution writes each part from few tasks,
@@ -159,9 +161,18 @@ class TableStore:
         except AnalysisException:
             written = []
         fresh = {str(r[0]): f"{folder}/{part_column}={r[0]}" for r in written}
-        if not keep and not fresh:
-            return self.replace(name, df.drop(part_column))
-        self._commit({name: {**keep, **fresh}})
+        versions = {}
+        if keep or fresh:
+            versions[name] = {**keep, **fresh}
+        else:
+            whole = self._new_folder(name)
+            df.drop(part_column).write.mode("errorifexists").parquet(whole)
+            versions[name] = {WHOLE: whole}
+        for other, table in (together or {}).items():
+            path = self._new_folder(other)
+            table.write.mode("errorifexists").parquet(path)
+            versions[other] = {WHOLE: path}
+        self._commit(versions)
         return self.read(name)
 
     def adopt(self, name: str, path: str) -> None:

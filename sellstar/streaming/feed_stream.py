@@ -8,7 +8,9 @@ feed's files in line order.  Micro-batches may hold any number of files.
 
 Both jobs use Structured Streaming's file source with a checkpoint for the
 progress of the stream, and ``foreachBatch`` to apply each micro-batch to
-tables kept in a ``TableStore``.  Every update is an order-based merge (first
+tables kept in a ``TableStore``.  Work per micro-batch follows the
+micro-batch: the report is updated by a delta, and the kept lines and the
+fact are rewritten only for the sale months the micro-batch touches.  Every update is an order-based merge (first
 line wins by the smallest order, last line wins by the largest, the load is
 rerun-safe), so a micro-batch replayed after a stop changes nothing and no
 line is lost or counted twice.
@@ -23,7 +25,9 @@ from sellstar import schemas as S
 from sellstar.operators.ordering import first_row_per_key, last_row_per_key
 from sellstar.plans import weekly as W
 from sellstar.plans.clean import clean_sales
-from sellstar.sources.store import TableStore
+from sellstar.plans.load import sale_month
+from sellstar.session import cut_lineage
+from sellstar.sources.store import WHOLE, TableStore
 
 DATES = "stream_date_weeks"
 PRODUCTS = "stream_product_types"
@@ -57,31 +61,59 @@ def _merge(store: TableStore, name: str, batch: DataFrame, keys: list[str], cols
     store.replace(name, pick(rows, keys, cols))
 
 
-def units_report(store: TableStore) -> DataFrame:
-    """The weekly units report from the stream's state tables."""
+GROUP = ["Ano", "Semana_Fiscal", "Type", "SalesType"]
+KEPT_COLUMNS = ["SalesDate", "PN", "SalesType", "QTY"]
+
+
+def _contributions(kept: DataFrame, store: TableStore, sign: int) -> DataFrame:
+    """Each kept line's report group, with ``sign`` times its units and one line."""
     weeks = store.read(DATES).select(
         "SalesDate", F.year("SalesDate").alias("Ano"), F.col("Week").alias("Semana_Fiscal"))
     types = store.read(PRODUCTS).select("PN", "Type")
-    kept = store.read(KEPT)
     joined = kept.join(F.broadcast(weeks), "SalesDate", "left").join(types, "PN", "left")
-    return (joined.groupBy("Ano", "Semana_Fiscal", "Type", "SalesType")
-            .agg(F.sum("QTY").alias("units"), F.count(F.lit(1)).alias("n_lines")))
+    return joined.select(*GROUP, (F.col("QTY") * sign).alias("units"),
+                         F.lit(sign).cast("long").alias("n_lines"))
 
 
 def update_units_state(feed_batch: DataFrame, store: TableStore) -> None:
-    """Merge one micro-batch into the state tables and refresh the report.
+    """Merge one micro-batch into the state tables and update the report.
 
     The first line of each date and part number (smallest source order) and
-    the last line of each business key (largest source order) are kept, so a
-    repeated micro-batch leaves every table as it was.
+    the last line of each business key (largest source order) are kept.
+    Kept lines are stored in sale-month parts, and only the months of this
+    micro-batch's keys are read and rewritten.  The report changes by the
+    new contributions of this micro-batch's keys minus their earlier ones;
+    kept lines and report are committed together, so a replayed micro-batch
+    finds nothing left to change.  A date's week and a part's type never
+    change once seen, so earlier contributions keep their groups.
     """
     clean = clean_sales(feed_batch)
     _merge(store, DATES, clean, ["SalesDate"], ["Week"], first_row_per_key)
     _merge(store, PRODUCTS, clean, ["PN"], ["Type"], first_row_per_key)
+
     keyed = clean.filter(F.col("chave_negocio").isNotNull())
-    _merge(store, KEPT, keyed, ["chave_negocio"], ["SalesDate", "PN", "SalesType", "QTY"],
-           last_row_per_key)
-    store.replace(UNITS_REPORT, units_report(store))
+    latest = last_row_per_key(keyed, ["chave_negocio"], KEPT_COLUMNS)
+    touched = {r[0] for r in latest.select(sale_month().alias("m")).distinct().collect()}
+    parts = store.parts(KEPT) if store.has(KEPT) else {}
+    affected = [p for p in parts if p in touched or p == WHOLE]
+    keep = {p: path for p, path in parts.items() if p not in affected}
+    columns = ["chave_negocio", *S.ORDER_COLUMNS, *KEPT_COLUMNS]
+    old = store.read(KEPT, affected).select(*columns) if affected else None
+    rows = latest.select(*columns) if old is None else old.unionByName(latest.select(*columns))
+    merged = cut_lineage(last_row_per_key(rows, ["chave_negocio"], KEPT_COLUMNS))
+
+    keys = latest.select("chave_negocio")
+    delta = _contributions(merged.join(keys, "chave_negocio", "left_semi"), store, 1)
+    if old is not None:
+        delta = delta.unionByName(
+            _contributions(old.join(keys, "chave_negocio", "left_semi"), store, -1))
+    if store.has(UNITS_REPORT):
+        delta = store.read(UNITS_REPORT).select(*GROUP, "units", "n_lines").unionByName(delta)
+    report = (delta.groupBy(*GROUP)
+              .agg(F.sum("units").alias("units"), F.sum("n_lines").alias("n_lines"))
+              .filter(F.col("n_lines") != 0))
+    store.replace_parts(KEPT, merged.withColumn("_sale_month", sale_month()), "_sale_month",
+                        keep, together={UNITS_REPORT: report})
 
 
 def stream_units_by_week(spark: SparkSession, landing: str, state_root: str,
