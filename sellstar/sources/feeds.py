@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellstar import schemas as S
 from sellstar.functions.cleaning import na_to_null_text
@@ -84,28 +85,31 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def read_csv_feed(spark: SparkSession, path: str, src_file: int, sep: str = ";",
-                  encoding: str = "UTF-8", on_missing: str = "error") -> DataFrame:
-    """Read one delimited feed with a header row, aligned to the contract.
+CORRUPT = "_corrupt_record"
+
+
+def _csv_lines(spark: SparkSession, path: str, sep: str, encoding: str,
+               on_missing: str) -> DataFrame | None:
+    """Rows of a delimited feed read as text with a declared schema, numbered in file order.
 
-    Every column is read as text (no inference), blanks kept.  ``line_no`` is the line of
-    the row in its file with the header as line 1; when ``path`` holds several
-    files they follow in path order.  Rows are numbered by file, split start
-    and position within the split, so no task ever sees more than one split.
+    The schema is the header's columns, all text, plus ``_corrupt_record``,
+    which holds the raw line when its field count differs from the header's.
+    Returns None for a missing feed when ``on_missing='empty'``.
     """
+    options = {"header": True, "sep": sep, "encoding": encoding, "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     try:
-        raw = (spark.read.option("header", True).option("sep", sep)
-               .option("encoding", encoding).option("escape", '"')
-               .option("inferSchema", False).option("mode", "PERMISSIVE")
-               .option("ignoreLeadingWhiteSpace", False)
-               .option("ignoreTrailingWhiteSpace", False)
-               .csv(path))
+        header = spark.read.options(**options).option("inferSchema", False).csv(path).columns
     except AnalysisException as err:
         if not _path_missing(err):
             raise
         if on_missing == "empty":
-            return empty_feed(spark)
+            return None
         raise MissingFeedError(f"feed not found: {path}") from err
+    declared = T.StructType([T.StructField(c, T.StringType()) for c in header]
+                            + [T.StructField(CORRUPT, T.StringType())])
+    raw = (spark.read.options(**options).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT).schema(declared).csv(path))
     located = raw.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
@@ -115,7 +119,37 @@ def read_csv_feed(spark: SparkSession, path: str, src_file: int, sep: str = ";",
     numbered = number_by_order(located, "_row", block=[F.col("_file"), F.col("_split")],
                                within=["_pos"])
     numbered = numbered.withColumn("line_no", F.col("_row") + F.lit(1))
-    return _align(numbered.drop("_file", "_split", "_pos", "_row"), src_file, path)
+    return numbered.drop("_file", "_split", "_pos", "_row")
+
+
+def read_csv_feed(spark: SparkSession, path: str, src_file: int, sep: str = ";",
+                  encoding: str = "UTF-8", on_missing: str = "error") -> DataFrame:
+    """Read one delimited feed with a header row, aligned to the contract.
+
+    Every column is read as text with a schema declared from the header,
+    blanks kept.  ``line_no`` is the line of the row in its file with the
+    header as line 1; when ``path`` holds several files they follow in path
+    order.  Rows are numbered by file, split start and position within the
+    split, so no task ever sees more than one split.  A line with too few
+    fields reads the missing ones as NULL; extra fields are ignored (see
+    ``ragged_csv_lines``).
+    """
+    lines = _csv_lines(spark, path, sep, encoding, on_missing)
+    if lines is None:
+        return empty_feed(spark)
+    return _align(lines.drop(CORRUPT), src_file, path)
+
+
+def ragged_csv_lines(spark: SparkSession, path: str, src_file: int, sep: str = ";",
+                     encoding: str = "UTF-8") -> DataFrame:
+    """Lines of a delimited feed whose field count differs from the header's.
+
+    Columns: ``src_file``, ``line_no`` and ``raw_line`` (the line as delivered).
+    """
+    lines = _csv_lines(spark, path, sep, encoding, "error")
+    return (lines.filter(F.col(CORRUPT).isNotNull())
+            .select(F.lit(src_file).cast("int").alias("src_file"), "line_no",
+                    F.col(CORRUPT).alias("raw_line")))
 
 
 def read_feed(spark: SparkSession, path: str, src_file: int, fmt: str = "parquet",

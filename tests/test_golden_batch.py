@@ -16,7 +16,8 @@ from sellstar.plans import load as L
 from sellstar.plans import model as M
 from sellstar.plans.clean import clean_sales
 from sellstar.plans.weekly import seed_store, weekly_load
-from sellstar.sources.feeds import FeedLayoutError, MissingFeedError, ingest_feeds
+from sellstar.sources.feeds import (FeedLayoutError, MissingFeedError, ingest_feeds,
+                                    ragged_csv_lines)
 from sellstar.sources.store import TableStore
 
 MON_CSV = """\
@@ -186,3 +187,17 @@ def test_rejects_and_accepted_lines_partition_clean_lines(clean):
     rejects = L.load_rejects(clean).count()
     accepted = L.accepted_lines(clean).count()
     assert rejects + accepted == clean.count()
+
+
+def test_ragged_lines_are_reported_and_kept(spark):
+    folder = tempfile.mkdtemp(prefix="golden-ragged-")
+    lines = MON_CSV.splitlines()
+    short = ";".join(lines[1].split(";")[:10])
+    long = lines[2] + ";extra"
+    path = _write(folder, "ragged.csv", "\n".join([lines[0], short, long, *lines[3:]]) + "\n")
+    ragged = ragged_csv_lines(spark, path, 0).collect()
+    assert sorted((r.line_no, r.raw_line) for r in ragged) == [(2, short), (3, long)]
+    feed = ingest_feeds(spark, path, path, fmt="csv")
+    assert feed.filter("src_file = 0").count() == 9
+    row = feed.filter("src_file = 0 AND line_no = 2").first()
+    assert row.Type == "MON" and row.Tier2_PartnerState is None
