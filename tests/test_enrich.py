@@ -90,3 +90,13 @@ def test_forecast_is_the_least_squares_line(spark, small, small_con):
                    & (got.SalesType.fillna("<null>") == (st if isinstance(st, str) else "<null>"))]
         mine = mine.sort_values("week_ahead").forecast_units.to_numpy()
         assert np.allclose(mine, want, rtol=1e-6, atol=1e-6)
+
+
+def test_integrity_report_holds_every_finding(spark, odd):
+    report = jobs.integrity_report(spark, odd)
+    counts = {r["check_name"]: r["count"] for r in report.groupBy("check_name").count().collect()}
+    expected = {"not_null": jobs.check_not_null(spark, odd).count(),
+                "unique": jobs.check_unique(spark, odd).count(),
+                "foreign_key": jobs.check_foreign_keys(spark, odd).count(),
+                "domain": jobs.check_domains(spark, odd).count()}
+    assert {k: v for k, v in expected.items() if v} == counts
