@@ -2,7 +2,8 @@
 
 Stages, in order:
 
-1. ``ingest``: read both feeds (a missing feed fails here, before any write).
+1. ``ingest``: read both feeds (a missing feed fails here, before any write); for
+   delimited feeds, write the report of lines whose field count is off.
 2. ``rejects``: write the lines the load refuses.
 3. ``dimensions``: replace each stored dimension by its extended version.
 4. ``fact``: replace the stored fact by the merge with the batch.
@@ -29,11 +30,12 @@ from sellstar.plans import model as M
 from sellstar.plans.clean import clean_sales
 from sellstar.session import cut_lineage
 from sellstar.sources.exports import export_dimensions, export_fact_backup
-from sellstar.sources.feeds import ingest_feeds
+from sellstar.sources.feeds import ingest_feeds, ragged_csv_lines
 from sellstar.sources.store import WHOLE, TableStore
 
 STAGES = ("ingest", "rejects", "dimensions", "fact", "checks", "backups")
 REJECTS = "load_rejects"
+RAGGED = "ragged_lines"
 INTEGRITY_REPORT = "integrity_report"
 
 
@@ -198,5 +200,11 @@ def weekly_load(spark: SparkSession, mon_path: str, mob_path: str, store_root: s
     backups = TableStore(spark, backup_root or f"{store_root}/_backups")
     feed = ingest_feeds(spark, mon_path, mob_path, fmt, on_missing, **feed_options)
     batch = prepare_batch(feed, excluded_distributor)
+    if fmt == "csv" and on_missing != "empty":
+        # Lines whose field count differs from the header stay in the batch
+        # (short lines read missing fields as NULL); this report lists them.
+        ragged = ragged_csv_lines(spark, mon_path, S.FEED_RANKS["mon"], **feed_options) \
+            .unionByName(ragged_csv_lines(spark, mob_path, S.FEED_RANKS["mob"], **feed_options))
+        store.replace(RAGGED, ragged)
     _stop("ingest", stop_after)
     return load_batch(batch, store, backups, stop_after=stop_after, publish=publish)

@@ -155,6 +155,7 @@ def test_two_loads_and_a_reload(spark, delivery):
     assert (second[7].produto_key, second[7].data_key) == (5, 4)
     rejects = TableStore(spark, root).read("load_rejects").collect()
     assert [(r.line_no, r.reason) for r in rejects] == [(5, "null_key")]
+    assert TableStore(spark, root).read("ragged_lines").count() == 0
 
     before = {n: _rows(TableStore(spark, root).read(n)) for n in S.STAR_TABLES}
     weekly_load(spark, *second_delivery, root, fmt="csv")
