@@ -10,14 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellstar.llm.words import LOWER, map_rows, remainder, text_column
+from sellstar.llm.words import LOWER, TALLY, Tally, map_rows, remainder, summed, text_column
 
 PROFILE_GRAMS = 400
 UNKNOWN = "und"
 HELD_OUT_OF = 5
 #: Below this score a text's most frequent sequences hardly occur in any profile.
 LEAST_SCORE = 0.15
-MERGE_AT = 1 << 21
 
 #: ASCII letters in lower case, bytes beyond ASCII as they are, the rest a space.
 LETTERS = np.array([c if c >= 128 or chr(c).isalpha() else 32 for c in LOWER.tolist()], np.uint32)
@@ -60,33 +59,26 @@ def learn(docs: DataFrame, size: int = PROFILE_GRAMS) -> Profiles:
     """
 
     def counts(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
-        waiting, total = defaultdict(list), 0
+        tallies: dict[str, Tally] = defaultdict(Tally)
         for batch in batches:
             for lang, text in batch:
-                found = grams(text)
-                waiting[lang].append(found)
-                total += len(found)
-                if total > MERGE_AT:
-                    yield from summed(waiting)
-                    waiting, total = defaultdict(list), 0
-        yield from summed(waiting)
-
-    def summed(waiting: dict) -> Iterator[tuple]:
-        for lang, found in waiting.items():
-            values, n = np.unique(np.concatenate(found), return_counts=True)
-            yield from zip([lang] * len(values), values.tolist(), n.tolist(), strict=True)
+                for row in tallies[lang].add(grams(text).astype(np.int64)):
+                    yield lang, *row
+        for lang, tally in tallies.items():
+            for row in tally.rows():
+                yield lang, *row
 
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    total = (map_rows(known, counts, "lang string, gram long, n long", whole_task=True)
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    total = summed(map_rows(known, counts, f"lang string, {TALLY}", batch_rows=20,
+                            whole_task=True), "lang")
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "value")
     top = (total.withColumn("place", F.row_number().over(order))
            .where(F.col("place") <= size).collect())
     languages = sorted({row.lang for row in top})
-    values = np.array(sorted({row.gram for row in top}), np.uint32)
+    values = np.array(sorted({row.value for row in top}), np.uint32)
     ranks = np.full((len(values), len(languages)), size, np.int32)
     for row in top:
-        ranks[np.searchsorted(values, row.gram), languages.index(row.lang)] = row.place - 1
+        ranks[np.searchsorted(values, row.value), languages.index(row.lang)] = row.place - 1
     return Profiles(languages, values, ranks)
 
 

@@ -101,6 +101,55 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+class Tally:
+    """Counts of 64-bit values, merged whenever many have come in.
+
+    ``rows`` gives arrays of values and counts for one output row each.  If more values differ
+    than memory should hold, a part of the counts leaves early, so callers sum them again.
+    """
+
+    def __init__(self, merge_at: int = 1 << 22, hold: int = 1 << 22) -> None:
+        self.merge_at, self.hold = merge_at, hold
+        self.values, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, values: np.ndarray) -> Iterator[tuple]:
+        self.waiting.append(values)
+        self.size += len(values)
+        if self.size >= self.merge_at:
+            self.merge()
+            if len(self.values) > self.hold:
+                yield from self.rows()
+
+    def merge(self) -> None:
+        values, counts = np.unique(np.concatenate([np.empty(0, np.int64), *self.waiting]),
+                                   return_counts=True)
+        self.waiting, self.size = [], 0
+        both = np.concatenate([self.values, values])
+        order = np.argsort(both, kind="stable")
+        both, counts = both[order], np.concatenate([self.counts, counts])[order]
+        first = np.flatnonzero(np.r_[True, both[1:] != both[:-1]]) if len(both) else order
+        self.values = both[first]
+        self.counts = np.add.reduceat(counts, first) if len(first) else counts
+
+    def rows(self) -> Iterator[tuple]:
+        self.merge()
+        for i in range(0, len(self.values), 50_000):
+            yield self.values[i:i + 50_000], self.counts[i:i + 50_000]
+        self.values, self.counts = self.values[:0], self.counts[:0]
+
+
+TALLY = "values array<long>, counts array<long>"
+
+
+def summed(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Total count ``n`` of each ``value`` over the rows of tallies, within ``keys``."""
+    pairs = tallies.select(*keys, F.explode(F.arrays_zip("values", "counts")).alias("pair"))
+    return (pairs.select(*keys, F.col("pair.values").alias("value"), F.col("pair.counts").alias("n"))
+            .groupBy(*keys, "value").agg(F.sum("n").alias("n")))
+
+
 def code_points(text: bytes) -> int:
     """Length in characters."""
     return len(text) - int(np.count_nonzero((np.frombuffer(text, np.uint8) & 0xC0) == 0x80))
