@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellstar.llm.links import keep
 from sellstar.llm.words import (
     ALPHANUMERIC,
     TALLY,
@@ -22,7 +23,6 @@ from sellstar.llm.words import (
     shingle_hashes,
     summed,
 )
-from sellstar.session import cut_lineage
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -68,7 +68,7 @@ def item_windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
 def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                 shingle: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
     """Documents (row, doc_id, n_words) and places (row, start, size, items) of benchmark windows."""
-    windows = cut_lineage(item_windows(benchmark, window, shingle))
+    windows = keep(item_windows(benchmark, window, shingle), "benchmark-windows")
     pieces = windows.select("words", F.posexplode("shingles").alias("offset", "value"))
     known = slots(pieces, "value")
     # Windows of fewer words than a shingle are themselves shorter shingles.
@@ -89,9 +89,9 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
 
     frequency = summed(map_rows(docs.select("text"), count, TALLY, batch_rows=20, whole_task=True))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "value", "offset"))
-    keys = cut_lineage(pieces.join(frequency, "value", "left").groupBy("words")
+    keys = keep(pieces.join(frequency, "value", "left").groupBy("words")
                        .agg(rarest.alias("key")).join(windows, "words")
-                       .select("words", "size", "items", "key.value", "key.offset"))
+                       .select("words", "size", "items", "key.value", "key.offset"), "benchmark-keys")
     wanted = slots(keys, "value")
 
     def look(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -105,8 +105,8 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
                            words_between(text, starts, ends, first, at + window))
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    seen = cut_lineage(map_rows(numbered, look, """row long, doc_id long, n_words long, value long,
-        at long, first long, around string"""))
+    seen = keep(map_rows(numbered, look, """row long, doc_id long, n_words long, value long,
+        at long, first long, around string"""), "shingles-found")
     start = F.col("at") - F.col("offset")
     inside = (start >= 0) & (start + F.col("size") <= F.col("n_words"))
     same = F.array_join(F.slice(F.split("around", " "), (start - F.col("first") + 1).cast("int"),
