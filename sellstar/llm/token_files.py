@@ -69,25 +69,28 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
+    def unknown(self, words: set[bytes]) -> list[bytes]:
+        return [w for w in words if w not in self.known]
+
     def learn(self, words: set[bytes]) -> None:
         """Encode new words; a full stop or comma after a letter is a token of its own."""
         stems = {w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else w for w in words}
-        new = list((stems | {b".", b","}) - self.known.keys())
+        new = self.unknown(stems | {b".", b","})
         for word, found in zip(new, self.tokenizer.encode_batch_fast(
                 [w.decode() for w in new], add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word in words - self.known.keys():
+        for word in self.unknown(words):
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         out = []
         for text in texts:
             words = text.lower().split()  # bytes: only A-Z and ASCII white space
-            if missing := set(words) - self.known.keys():
+            if missing := self.unknown(set(words)):
                 if len(self.known) > CACHED_WORDS:
                     self.known.clear()
                     missing = set(words)
-                self.learn(missing)
+                self.learn(set(missing))
             out.append(np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4"))
         return out
 
