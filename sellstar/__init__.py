@@ -13,7 +13,7 @@ Layout:
 - ``sellstar.functions``: column expressions for typing and cleaning values.
 - ``sellstar.operators``: order-aware building blocks (first/last row per key,
   numbering by first appearance, key lookups).
-- ``sellstar.sources``: feed readers, the versioned star store, exports, JDBC.
+- ``sellstar.sources``: feed readers, the versioned star store, exports.
 - ``sellstar.plans``: the batch model, the load, integrity checks and reports.
 - ``sellstar.streaming``: the same load and the weekly report as streams.
 - ``sellstar.jobs``: one function per named job, reading tables from a folder.

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from sellstar import schemas as S
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Day/month/year text with one- or two-digit day and month and a four-digit year.
-DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -127,7 +127,7 @@ def business_key(distributor: Column, invoice: Column, pn: Column, sales_date: C
 
 def line_key(business_key_col: Column | str) -> Column:
     """The business key without its trailing ``_QTY`` part."""
-    return F.regexp_extract(_col(business_key_col), r"^(.*)_[^_]*$", 1)
+    return F.regexp_extract(_col(business_key_col), r"(?s)^(.*)_[^_]*\z", 1)
 
 
 def fits_width(c: Column | str, width: int) -> Column:

@@ -10,7 +10,6 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sellstar import schemas as S
@@ -39,13 +38,8 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's clean lines, kept (memory, then disk) for every job that reads them.
-
-    Most jobs read the clean lines more than once (dimensions, lookups,
-    reports).  Identical plans share one cache entry, so all jobs on the same
-    folder parse the feeds once.
-    """
-    return C.clean_sales(_feed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    """The folder's clean lines, read from the feeds as they are now."""
+    return C.clean_sales(_feed(spark, folder))
 
 
 # --- ingestion and cleaning -------------------------------------------------

@@ -31,10 +31,12 @@ def _keep_product_type(c: Column, product_types: Sequence[str]) -> Column:
 
 def typed_lines(feed: DataFrame) -> DataFrame:
     """Feed lines with ``QTY`` as a long and ``SalesDate`` as a date (NULL if unreadable)."""
-    return feed.withColumns({
-        "QTY": X.coerce_quantity("QTY"),
-        "SalesDate": X.normalize_date("SalesDate"),
-    })
+    parsed = F.struct(X.coerce_quantity("QTY").alias("QTY"),
+                      X.normalize_date("SalesDate").alias("SalesDate"))
+    # A generated row is not taken apart again by the optimizer, so that what reads the
+    # values, such as a filter on the date, does not parse the text once more.
+    rest = [c for c in feed.columns if c not in ("QTY", "SalesDate")]
+    return feed.select(*rest, F.inline(F.array(parsed))).select(*feed.columns)
 
 
 def clean_sales(feed: DataFrame, *, sale_types: Sequence[str] = S.KEPT_SALE_TYPES,

@@ -194,8 +194,8 @@ def fact_upsert(accepted: DataFrame, star_date: DataFrame, star_sale_type: DataF
 
     The batch (one row per key) is materialised once.  Stored rows meet it in
     a left join, which the planner can turn into a broadcast join when the
-    batch is small, leaving the stored fact unshuffled; new keys are found by
-    an anti join against the stored key column alone.
+    batch is small, leaving the stored fact unshuffled; new keys are those of
+    the batch that no stored row has.
 
     ``star_fact`` may be only the stored rows of the sale days the batch
     touches (a key's day is inside the key); ``next_id`` is then the first
@@ -210,8 +210,10 @@ def fact_upsert(accepted: DataFrame, star_date: DataFrame, star_sale_type: DataF
         "fato_id", "chave_negocio",
         *[F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
           for c in FACT_VALUE_COLUMNS])
-    stored_keys = star_fact.select("chave_negocio").filter(F.col("chave_negocio").isNotNull())
-    new_rows = batch.join(stored_keys, "chave_negocio", "left_anti")
+    # The small batch picks its keys out of the stored ones, which so need not be shuffled.
+    known_keys = star_fact.select("chave_negocio").join(batch.select("chave_negocio"),
+                                                        "chave_negocio", "left_semi")
+    new_rows = batch.join(known_keys, "chave_negocio", "left_anti")
     start = next_id if next_id is not None else max_key(star_fact, "fato_id") + 1
     numbered = number_by_order(new_rows, "fato_id", start=start)
     return stored_rows.to(schema).unionByName(numbered.to(schema))

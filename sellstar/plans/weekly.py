@@ -152,7 +152,7 @@ def load_batch(batch: WeeklyBatch, store: TableStore, backups: TableStore | None
     rejects = L.load_rejects(batch.clean)
     if piecewise and store.has(REJECTS):
         earlier = store.read(REJECTS)
-        rejects = earlier.unionByName(rejects).dropDuplicates(["src_file", "line_no"])
+        rejects = earlier.unionByName(rejects).distinct()
     store.replace(REJECTS, rejects)
     _stop("rejects", stop_after)
 

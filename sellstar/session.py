@@ -62,9 +62,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where one intermediate result feeds several later steps, so it is
     computed once and survives the loss of an executor.  The folder comes from
     the session (``spark.checkpoint.dir``); in local mode a fresh temporary
-    folder stands in when it is unset.  On a cluster without the setting the
-    frame is returned as is: every job here is deterministic, so recomputing
-    lost partitions gives the same rows.
+    folder stands in when it is unset.  A cluster needs the setting.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
@@ -75,5 +73,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         elif _is_local(spark):
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="sellstar-checkpoints-"))
         else:
-            return df
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return df.checkpoint(eager=True)

@@ -58,7 +58,9 @@ class TableStore:
     def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def refresh(self) -> dict[str, Version]:
@@ -155,11 +157,9 @@ class TableStore:
         # few, well-sized files instead of one file per part and task.
         (df.hint("rebalance", part_column)
          .write.mode("errorifexists").partitionBy(part_column).parquet(folder))
-        try:
-            written = (self.spark.read.parquet(folder).select(part_column).distinct()
-                       .collect())
-        except AnalysisException:
-            written = []
+        # The declared schema keeps part names as text and reads a folder without parts as empty.
+        written = (self.spark.read.schema(df.schema).parquet(folder).select(part_column)
+                   .distinct().collect())
         fresh = {str(r[0]): f"{folder}/{part_column}={r[0]}" for r in written}
         versions = {}
         if keep or fresh:
