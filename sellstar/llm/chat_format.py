@@ -16,7 +16,7 @@ LEARNED_ROLE = "assistant"
 
 def escape(text: Column) -> Column:
     """Put one more backslash between ``<`` and ``|``, however many there are."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:
