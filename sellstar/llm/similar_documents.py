@@ -4,9 +4,9 @@ Each document's distinct shingles are hashed into groups, and the counts of the
 point.  Two documents share at most the sum of their smaller counts, so an R-tree over the
 points rules out most pairs; the rest are compared shingle by shingle.
 
-With so many dimensions one tree over all documents would hardly rule out any branch, so each
-tree holds the documents that share a rare shingle.  Similar documents always share some of
-their rarest quarter, in any order of shingles that is the same for all.
+With so many dimensions one tree over all documents would hardly rule out any branch, so there
+are many.  Similar documents always share some of their rarest quarter of shingles, in any order
+that is the same for all; each such shingle puts them in the tree of its first document.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from sellstar.llm.words import SPACED, find_words, map_rows, shingle_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 LEAF, FANOUT = 8, 8
 #: Counters for the frequency of shingles; those that share one only change their order.
 COUNTERS = 1 << 22
 COUNTED_FROM = 8
-#: Documents that share a shingle are put in trees of about so many, each pair in one tree.
+#: Larger trees are split into trees of about so many documents for each pair of parts.
 TREE_SIZE = 4000
 
 SET_SCHEMA = "doc_id long, n_shingles long, same binary, counts binary, rare array<long>"
@@ -149,7 +149,7 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
         for doc_id, text in rows:
             found = shingle_set(text, size)
             n = len(found)
-            counts = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+            counts = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
             order = np.lexsort((found, levels[counter_of(found)]))
             prefix = n - -(-percent * n // 100) + int(least_shared(n)) if n else 0
             yield (doc_id, n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
@@ -179,38 +179,41 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
                    .select("a", F.col("doc_id").alias("b")), "first-pairs")
     stars = keep(linked(nearest, docs, size, percent), "first-links")
     placed = shared.join(components(stars), "doc_id", "left").select(
-        "shingle", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("class"))
+        "shingle", "first", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("class"))
 
-    def mixed(rows: DataFrame) -> DataFrame:
-        """Shingles that rows of different classes share."""
-        return rows.groupBy("shingle").agg(
+    def mixed(rows: DataFrame, key: str) -> DataFrame:
+        """Keys that rows of different classes share, and in how many parts to search them."""
+        return rows.groupBy(key).agg(
             F.min("class").alias("low"), F.max("class").alias("high"),
-            F.ceil(F.count("*") / TREE_SIZE).cast("int").alias("parts")).where("low < high")
+            F.ceil(F.count("*") / TREE_SIZE).cast("int").alias("parts")).where("low < high") \
+            .select(key, "parts")
 
     # A document that shares too few such shingles with all others has no link left to find.
-    across = placed.join(mixed(placed).select("shingle"), "shingle")
+    across = placed.join(mixed(placed, "shingle"), "shingle")
     enough = across.groupBy("doc_id").agg(F.count("*").alias("all"), F.first("n").alias("n")).where(
         F.col("all") >= least_shared(smaller)).select("doc_id")
-    across = keep(across.join(enough, "doc_id"), "shared-across")
+    members = keep(across.join(enough, "doc_id").groupBy("first", "doc_id", "class", "n")
+                   .agg(F.count("*").alias("shared")), "tree-members")
     own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    points = (across.join(mixed(across).select("shingle", "parts"), "shingle").withColumn("own", own)
+    points = (members.join(mixed(members, "first"), "first").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .join(known.select("doc_id", "counts").dropDuplicates(["doc_id"]), "doc_id")
-              .select("shingle", F.least("own", "other").alias("low"),
-                      F.greatest("own", "other").alias("high"), "class", "n", "doc_id", "own", "counts"))
+              .select("first", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                      "class", "n", "doc_id", "own", "shared", "counts"))
 
     def search(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
         for (_, low, high), rows in groupby(chain.from_iterable(batches), lambda row: row[:3]):
-            _, _, _, classes, sizes, ids, own, counts = zip(*rows, strict=True)
+            _, _, _, classes, sizes, ids, own, shared, counts = zip(*rows, strict=True)
             points = np.frombuffer(b"".join(counts), "<u4").reshape(-1, GROUPS).astype(np.int64)
             sides = np.array(own) if low < high else np.arange(len(ids))
             for i, j in close_pairs(points, np.array(sizes), np.array(classes), sides, percent):
-                yield min(ids[i], ids[j]), max(ids[i], ids[j]), min(sizes[i], sizes[j])
+                yield (min(ids[i], ids[j]), max(ids[i], ids[j]), min(sizes[i], sizes[j]),
+                       min(shared[i], shared[j]))
 
-    trees = points.repartition("shingle", "low", "high").sortWithinPartitions(
-        "shingle", "low", "high", "class", "n", "doc_id")
-    pairs = keep(map_rows(trees, search, "a long, b long, n long", whole_task=True)
-                 .groupBy("a", "b", "n").agg(F.count("*").alias("both"))
+    trees = points.repartition("first", "low", "high").sortWithinPartitions(
+        "first", "low", "high", "class", "n", "doc_id")
+    pairs = keep(map_rows(trees, search, "a long, b long, n long, shared long", whole_task=True)
+                 .groupBy("a", "b", "n").agg(F.sum("shared").alias("both"))
                  .where(F.col("both") >= least_shared(F.col("n"))).select("a", "b"), "close-pairs")
     links = linked(pairs, docs, size, percent)
     groups = components(copies.unionByName(stars).unionByName(links))
