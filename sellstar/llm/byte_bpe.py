@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -93,7 +94,7 @@ def encode(docs: DataFrame, ranks: str, chunk: int = CHUNK_CHARS,
     def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoding = _encoding(ranks)
         for doc_id, text in rows:
-            yield doc_id, encoding.encode_ordinary(text.decode())
+            yield doc_id, np.array(encoding.encode_ordinary(text.decode()), np.int32)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, key, text in rows:
@@ -103,9 +104,10 @@ def encode(docs: DataFrame, ranks: str, chunk: int = CHUNK_CHARS,
     def piece_ids(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoding = _encoding(ranks)
         for doc_id, key, part, text in rows:
-            yield doc_id, key, part, encoding.encode_ordinary(text.decode())
+            yield doc_id, key, part, np.array(encoding.encode_ordinary(text.decode()), np.int32)
 
-    short = map_rows(texts.where(F.length("text") <= chunk), whole, "doc_id long, ids array<int>")
+    short = map_rows(texts.where(F.length("text") <= chunk), whole, "doc_id long, ids array<int>",
+                     batch_rows=500)
     # Repeated rows share a key; their count brings them back after the pieces are joined.
     long = texts.where(F.length("text") > chunk).select(
         "doc_id", F.xxhash64("text", F.length("text")).alias("key"), "text")

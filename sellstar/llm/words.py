@@ -28,6 +28,8 @@ SPACED = ~np.isin(np.arange(256), list(SPACES))
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 PIECE_BYTES = 1 << 20
+#: Rows of an Arrow batch that are Python objects at one time.
+HELD_ROWS = 500
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 
 
@@ -156,8 +158,8 @@ def code_points(text: bytes) -> int:
 
 
 def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """The rows of each Arrow batch as tuples, strings as UTF-8 bytes and NULL texts empty."""
-    for batch in batches:
+    """A few hundred rows at a time as tuples, texts as UTF-8 bytes and NULL texts empty."""
+    for batch in (b.slice(at, HELD_ROWS) for b in batches for at in range(0, b.num_rows, HELD_ROWS)):
         columns = []
         for name, column in zip(batch.schema.names, batch.columns, strict=True):
             if name == "text":
@@ -171,8 +173,8 @@ def map_rows(docs: DataFrame, rows: Callable[[Iterator], Iterator[tuple]], schem
              batch_rows: int = 2000, whole_task: bool = False) -> DataFrame:
     """Apply a generator of output tuples to the rows of ``docs``.
 
-    ``rows`` gets the tuples of one Arrow batch, or an iterator over the lists of all the
-    task's batches if ``whole_task`` is set, and may yield any number of tuples that follow
+    ``rows`` gets the tuples of some hundred rows, or an iterator over all such lists of the
+    task if ``whole_task`` is set, and may yield any number of tuples that follow
     ``schema``; they leave in batches of ``batch_rows``.
     """
     target = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema)
@@ -185,6 +187,7 @@ def map_rows(docs: DataFrame, rows: Callable[[Iterator], Iterator[tuple]], schem
                 [pa.array(column, field.type)
                  for column, field in zip(zip(*out, strict=True), target, strict=True)],
                 schema=target)
+        pa.default_memory_pool().release_unused()  # workers live on after a task
 
     return docs.mapInArrow(run, schema)
 
@@ -195,7 +198,10 @@ def text_column(function: Callable[[bytes], object], kind: str, text: str = "tex
 
     @F.arrow_udf(kind)
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([function(t or b"") for t in texts.cast(pa.large_binary()).to_pylist()], target)
+        parts = [pa.array([function(t or b"") for t in part.cast(pa.large_binary()).to_pylist()], target)
+                 for part in (texts.slice(at, HELD_ROWS) for at in range(0, len(texts), HELD_ROWS))]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([pa.array([], target), *parts])
 
     return run(F.col(text))
 
