@@ -8,7 +8,9 @@ foreign-key check is an anti join), so they scale with the tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,18 +34,31 @@ def _row_key(table: str):
     return F.col(S.SURROGATE_KEYS[table]).cast("string")
 
 
-def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored row and required column holding NULL."""
+def _findings(star: dict[str, DataFrame], rules: Callable[[str], list]) -> DataFrame:
+    """What each table's rows break, from one scan per table.
+
+    ``rules`` gives a table's pairs of a condition and the struct to report where it holds.
+    """
     frames = []
     for table in S.STAR_TABLES:
+        pairs = rules(table)
+        broken = reduce(or_, [condition for condition, _ in pairs])
+        found = F.array_compact(F.array(*[F.when(condition, what) for condition, what in pairs]))
+        frames.append(star[table].filter(broken).select(
+            F.lit(table).alias("table_name"), _row_key(table).alias("row_key"),
+            F.explode(found).alias("found")))
+    return _union(frames)
+
+
+def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored row and required column holding NULL."""
+    def rules(table: str) -> list:
         required = [S.SURROGATE_KEYS[table], S.NATURAL_KEYS[table],
                     *REQUIRED_EXTRA.get(table, [])]
-        df = star[table]
-        for column in required:
-            frames.append(df.filter(F.col(column).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                _row_key(table).alias("row_key")))
-    return _union(frames)
+        return [(F.col(column).isNull(), F.lit(column)) for column in required]
+
+    return _findings(star, rules).select(
+        "table_name", F.col("found").alias("column_name"), "row_key")
 
 
 def _as_text(df: DataFrame, column: str):
@@ -83,20 +98,18 @@ def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
 
 def check_domains(star: dict[str, DataFrame]) -> DataFrame:
     """One row per stored value longer than its width or outside the 32-bit range."""
-    frames = []
-    for table in S.STAR_TABLES:
-        df = star[table]
-        for column, width in S.STORED_WIDTHS.get(table, {}).items():
-            frames.append(df.filter(~fits_width(column, width)).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                _row_key(table).alias("row_key"), F.col(column).cast("string").alias("value"),
-                F.lit("too_long").alias("reason")))
-        for column in S.STORED_INT_COLUMNS.get(table, []):
-            frames.append(df.filter(~fits_int(column)).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                _row_key(table).alias("row_key"), F.col(column).cast("string").alias("value"),
-                F.lit("out_of_range").alias("reason")))
-    return _union(frames)
+    def what(column: str, reason: str):
+        return F.struct(F.lit(column).alias("column_name"),
+                        F.col(column).cast("string").alias("value"), F.lit(reason).alias("reason"))
+
+    def rules(table: str) -> list:
+        return [*[(~fits_width(column, width), what(column, "too_long"))
+                  for column, width in S.STORED_WIDTHS.get(table, {}).items()],
+                *[(~fits_int(column), what(column, "out_of_range"))
+                  for column in S.STORED_INT_COLUMNS.get(table, [])]]
+
+    return _findings(star, rules).select(
+        "table_name", "found.column_name", "row_key", "found.value", "found.reason")
 
 
 def integrity_report(star: dict[str, DataFrame]) -> DataFrame:
