@@ -22,7 +22,7 @@ from sellstar.plans import model as M
 from sellstar.plans import star_reports as R
 from sellstar.plans import weekly as W
 from sellstar.session import cut_lineage, scratch_dir
-from sellstar.sources.exports import export_dimensions, export_fact_backup
+from sellstar.sources.exports import export_dimensions, export_fact_backup, restore_batch
 from sellstar.sources.feeds import feed_paths, ingest_feeds
 from sellstar.sources.store import TableStore
 
@@ -146,6 +146,11 @@ def invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
     return B.invoice_summary(_clean(spark, folder))
 
 
+def parts_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of parts sold on the same invoice, with the counts to judge them."""
+    return B.parts_bought_together(_clean(spark, folder))
+
+
 def late_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dated before the batch week, per distributor and sale month."""
     return B.late_sales_lines(_clean(spark, folder))
@@ -383,15 +388,27 @@ def fact_backup_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_fact_backup(batch_fact(spark, folder), backups)
 
 
-def dimension_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Back up the five batch dimensions, one folder per sheet; rows written per sheet."""
+def _batch_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     clean = _clean(spark, folder)
-    dims = {
+    return {
         "dim_date": M.batch_dim_date(clean), "dim_sale_type": M.batch_dim_sale_type(clean),
         "dim_product": M.batch_dim_product(clean), "dim_reseller": M.batch_dim_reseller(clean),
         "dim_distributor": M.batch_dim_distributor(clean),
     }
-    return export_dimensions(dims, TableStore(spark, scratch_dir(spark, "backups")))
+
+
+def dimension_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the five batch dimensions, one folder per sheet; rows written per sheet."""
+    return export_dimensions(_batch_dimensions(spark, folder),
+                             TableStore(spark, scratch_dir(spark, "backups")))
+
+
+def restore_batch_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the batch and restore it, with natural values in place of keys."""
+    backups = TableStore(spark, scratch_dir(spark, "backups"))
+    export_fact_backup(batch_fact(spark, folder), backups)
+    export_dimensions(_batch_dimensions(spark, folder), backups)
+    return restore_batch(backups)
 
 
 # --- enrichment -------------------------------------------------------------

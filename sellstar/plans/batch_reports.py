@@ -88,6 +88,27 @@ def invoice_summary(clean: DataFrame) -> DataFrame:
                  F.count_if(F.col("QTY") < 0).alias("returns")))
 
 
+def parts_bought_together(clean: DataFrame) -> DataFrame:
+    """Pairs of parts sold on the same invoice: invoices with both, and with each of them.
+
+    Only lines with a positive quantity, a distributor, an invoice and a part count.  Parts of an
+    invoice meet in a join, never in one row, so a very long invoice is split like any skewed key;
+    every pair that the join builds is part of the result.
+    """
+    invoice = ["Distributor", "Invoice_Number"]
+    bought = (clean.filter(F.col("QTY") > 0).select(*invoice, "PN")
+              .dropna().distinct())
+    totals = bought.groupBy("PN").agg(F.count(F.lit(1)).alias("invoices"))
+    pairs = (bought.withColumnRenamed("PN", "part_a")
+             .join(bought.withColumnRenamed("PN", "part_b"), invoice)
+             .filter(F.col("part_a") < F.col("part_b"))
+             .groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("invoices")))
+    for side in ("a", "b"):
+        pairs = pairs.join(totals.select(F.col("PN").alias(f"part_{side}"),
+                                         F.col("invoices").alias(f"invoices_{side}")), f"part_{side}")
+    return pairs.select("part_a", "part_b", "invoices", "invoices_a", "invoices_b")
+
+
 def late_sales_lines(clean: DataFrame, week_start: str | dt.date = "2025-09-29") -> DataFrame:
     """Lines dated before the batch week, per distributor and sale month."""
     start = F.lit(str(week_start)).cast("date")

@@ -36,3 +36,16 @@ def export_dimensions(dimensions: dict[str, DataFrame], backups: TableStore) ->
     for df in counts[1:]:
         union = union.unionByName(df)
     return union
+
+
+def restore_batch(backups: TableStore) -> DataFrame:
+    """The backed-up facts with natural values in place of keys, from the backups alone."""
+    dates, sale_types, products = (
+        backups.read(S.SHEET_NAMES[name]) for name in ("dim_date", "dim_sale_type", "dim_product"))
+    # Calendar days and the kept sale types are few by rule.
+    return (backups.read(FACT_BACKUP)
+            .join(F.broadcast(dates.select("data_key", "SalesDate", "Semana_Fiscal")), "data_key", "left")
+            .join(F.broadcast(sale_types), "tipo_venda_key", "left")
+            .join(products, "produto_key", "left")
+            .select("chave_negocio", "SalesDate", "Semana_Fiscal", "SalesType", "PN", "Type", "LFD_Flag",
+                    "QTY", "Invoice_Number", "Projeto"))
