@@ -18,6 +18,9 @@ HELD_OUT_OF = 5
 #: Below this score a text's most frequent sequences hardly occur in any profile.
 LEAST_SCORE = 0.15
 
+#: Sequences of a language that wait to be counted; each task holds so many for every language.
+MERGED_GRAMS = 1 << 20
+
 #: ASCII letters in lower case, bytes beyond ASCII as they are, the rest a space.
 LETTERS = np.array([c if c >= 128 or chr(c).isalpha() else 32 for c in LOWER.tolist()], np.uint32)
 
@@ -59,10 +62,10 @@ def learn(docs: DataFrame, size: int = PROFILE_GRAMS) -> Profiles:
     """
 
     def counts(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
-        tallies: dict[str, Tally] = defaultdict(Tally)
+        tallies: dict[str, Tally] = defaultdict(lambda: Tally(merge_at=MERGED_GRAMS))
         for batch in batches:
             for lang, text in batch:
-                for row in tallies[lang].add(grams(text).astype(np.int64)):
+                for row in tallies[lang].add(grams(text)):
                     yield lang, *row
         for lang, tally in tallies.items():
             for row in tally.rows():

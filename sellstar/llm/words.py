@@ -104,7 +104,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 class Tally:
-    """Counts of 64-bit values, merged whenever many have come in.
+    """Counts of signed 64-bit values (or smaller ones), merged whenever many have come in.
 
     ``rows`` gives arrays of values and counts for one output row each.  If more values differ
     than memory should hold, a part of the counts leaves early, so callers sum them again.
@@ -125,8 +125,9 @@ class Tally:
                 yield from self.rows()
 
     def merge(self) -> None:
-        values, counts = np.unique(np.concatenate([np.empty(0, np.int64), *self.waiting]),
-                                   return_counts=True)
+        if not self.waiting:
+            return
+        values, counts = np.unique(np.concatenate(self.waiting), return_counts=True)
         self.waiting, self.size = [], 0
         both = np.concatenate([self.values, values])
         order = np.argsort(both, kind="stable")
