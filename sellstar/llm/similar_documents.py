@@ -48,10 +48,10 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     """For each counter, the logarithm of how many documents have a shingle that it counts."""
 
     def count(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            found = [counter_of(shingle_set(text, size)) for (text,) in batch]
-            counts += np.bincount(np.concatenate(found), minlength=COUNTERS)
+            for (text,) in batch:
+                np.add.at(counts, counter_of(shingle_set(text, size)), 1)
         often = np.flatnonzero(counts >= COUNTED_FROM)
         for i in range(0, len(often), 50_000):
             yield often[i:i + 50_000], counts[often[i:i + 50_000]]

@@ -6,6 +6,7 @@ decoded: a table of 256 flags says which bytes belong to words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain, islice
@@ -27,7 +28,7 @@ SPACED = ~np.isin(np.arange(256), list(SPACES))
 #: Runs of ASCII letters, digits and everything beyond ASCII.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Rows of an Arrow batch that are Python objects at one time.
 HELD_ROWS = 500
 _FACTOR = 0x9E3779B97F4A7C15 | 1
@@ -158,6 +159,14 @@ def code_points(text: bytes) -> int:
     return len(text) - int(np.count_nonzero((np.frombuffer(text, np.uint8) & 0xC0) == 0x80))
 
 
+def give_back() -> None:
+    """Return freed memory to the system; Python workers live on after a task, several on a core."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """A few hundred rows at a time as tuples, texts as UTF-8 bytes and NULL texts empty."""
     for batch in (b.slice(at, HELD_ROWS) for b in batches for at in range(0, b.num_rows, HELD_ROWS)):
@@ -188,7 +197,7 @@ def map_rows(docs: DataFrame, rows: Callable[[Iterator], Iterator[tuple]], schem
                 [pa.array(column, field.type)
                  for column, field in zip(zip(*out, strict=True), target, strict=True)],
                 schema=target)
-        pa.default_memory_pool().release_unused()  # workers live on after a task
+        give_back()
 
     return docs.mapInArrow(run, schema)
 
@@ -201,7 +210,7 @@ def text_column(function: Callable[[bytes], object], kind: str, text: str = "tex
     def run(texts: pa.Array) -> pa.Array:
         parts = [pa.array([function(t or b"") for t in part.cast(pa.large_binary()).to_pylist()], target)
                  for part in (texts.slice(at, HELD_ROWS) for at in range(0, len(texts), HELD_ROWS))]
-        pa.default_memory_pool().release_unused()
+        give_back()
         return pa.concat_arrays([pa.array([], target), *parts])
 
     return run(F.col(text))
