@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import itertools
 import os
 import random
@@ -145,6 +146,26 @@ def test_quality_bands(docs, no_docs, texts):
     assert compression_bands.quality(no_docs).count() == 0
 
 
+def test_quality_bands_follow_the_texts(spark):
+    pick = random.Random(7)
+
+    def noise(size: int) -> str:  # made-up random data, cut into words
+        data = base64.b64encode(pick.randbytes(size)).decode()
+        return " ".join(data[i:i + 7] for i in range(0, size, 7))
+
+    def template(size: int) -> str:  # one made-up sentence with changing numbers
+        return " ".join(f"Order {pick.randrange(10**5)} went to shop {pick.randrange(10**6)} on day "
+                        f"{pick.randrange(365)} for {pick.randrange(10**5)} euros." for _ in range(size // 50))
+
+    story = prose(1, 100_000).split()
+    ordinary = [" ".join(story[50 * i:][:int(150 * 2 ** (i % 60 / 12))]) for i in range(1800)]
+    junk = [make(size) for make in (noise, template) for size in (1_000, 5_000, 48_000)]
+    table = spark.createDataFrame(list(enumerate(ordinary + junk)), "doc_id long, text string")
+    found = by_id(compression_bands.quality(table))
+    assert all(found[i].kept for i in range(1800))
+    assert not any(found[i].kept or found[i].base_failed for i in range(1800, 1806))
+
+
 def test_language_of_held_out_texts(spark, docs, no_docs):
     # Two made-up languages with their own syllables.
     rows = [(i, prose(i, 80) if i % 2 else prose(i, 80)[::-1].replace("a", "ü"), "ab" if i % 2 else "cd")
