@@ -1,7 +1,7 @@
 """Toxicity by the votes of the most similar labelled texts.
 
-Texts are compared by TF-IDF cosine over the terms that tell the two labels apart, so that
-what a text is about does not drown what makes it toxic.  Terms are words and their beginnings,
+Texts are compared by TF-IDF cosine over all their terms.  Those that tell the two labels apart
+weigh more, so that what a text is about does not drown what makes it toxic.  Terms are words and their beginnings,
 which insults keep when they are inflected or joined to other words.
 """
 
@@ -15,27 +15,40 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellstar.llm.words import ALPHANUMERIC, LOWER, find_words, map_rows, remainder, text_column
+from sellstar.llm.words import (
+    ALPHANUMERIC,
+    LOWER,
+    TALLY,
+    find_words,
+    map_rows,
+    remainder,
+    summed,
+    text_column,
+)
 
 SPLIT, HELD_OUT = 4, 2
 #: Labelled texts to compare with, at most so many of each label.
 EXAMPLES = 2000
 NEIGHBOURS = 25
-#: How surely a term's share must differ between the labels (chi-squared, one degree), and how
-#: much (chi-squared for each example), as in many examples even small differences are sure.
-LEAST_EVIDENCE, LEAST_EFFECT = 24.0, 0.02
+#: A term weighs in full from this chi-squared (one degree) of its shares in the two labels on,
+#: and others in proportion, but never less than LEAST_WEIGHT.
+FULL_EVIDENCE, LEAST_WEIGHT = 24.0, 0.03
+#: Words in at least this share of the examples have a row with a weight for every example.
+COMMON_SHARE = 1 / 16
 STEM_BYTES = 4
-BLOCK = 64
 TOXIC_FROM = 0.3
 
 
 class Index(NamedTuple):
-    """Weights of each word in the examples, with the largest weight in each block of them."""
+    """For each word of the examples, which of them have it and with what weight."""
 
     words: np.ndarray  # hashes, ascending
-    idf: np.ndarray
-    weights: np.ndarray  # word x example
-    block_max: np.ndarray  # word x block
+    idf: np.ndarray  # times how telling the word is
+    common: np.ndarray  # the row of each common word, -1 for others
+    rows: np.ndarray  # common word x example
+    starts: np.ndarray  # where each other word's examples start, and the end of the last
+    examples: np.ndarray
+    weights: np.ndarray
     example_ids: np.ndarray
     toxic: np.ndarray
     importance: np.ndarray  # rows that each example stands for
@@ -66,29 +79,18 @@ def vector(text: bytes, words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray,
 
 def nearest(terms: np.ndarray, weights: np.ndarray, index: Index, size: int,
             without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The ``size`` most similar examples and their cosines, exactly.
-
-    A block's largest weights bound the cosine of every example in it.  Blocks are scored from
-    the highest bound down until none of the rest can reach the best found; ties go to the
-    example that comes first.
-    """
-    if not len(terms):
-        return np.empty(0, np.int64), np.empty(0)
-    bounds = weights @ index.block_max[terms]
-    order = np.argsort(-bounds, kind="stable")
-    found, cosines, at = np.empty(0, np.int64), np.empty(0), 0
-    while at < len(order) and bounds[order[at]] > 0:
-        if len(found) == size and bounds[order[at]] < cosines[-1] - 1e-9:
-            break
-        blocks = order[at:at + 4]
-        at += len(blocks)
-        rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        rows = rows[(rows < len(index.toxic)) & (rows != without)]
-        new = weights @ index.weights[np.ix_(terms, rows)]
-        found, cosines = np.r_[found, rows[new > 0]], np.r_[cosines, new[new > 0]]
-        best = np.lexsort((found, -np.round(cosines, 12)))[:size]
-        found, cosines = found[best], cosines[best]
-    return found, cosines
+    """The ``size`` most similar examples and their cosines, exactly; ties go to the first."""
+    common = index.common[terms]
+    all_cosines = weights[common >= 0] @ index.rows[common[common >= 0]]
+    terms, weights = terms[common < 0], weights[common < 0]
+    for start, end, weight in zip(index.starts[terms].tolist(), index.starts[terms + 1].tolist(),
+                                  weights.tolist(), strict=True):
+        all_cosines[index.examples[start:end]] += weight * index.weights[start:end]
+    if without >= 0:
+        all_cosines[without] = 0
+    found = np.argsort(-np.round(all_cosines, 12), kind="stable")[:size]
+    found = found[all_cosines[found] > 0]
+    return found, all_cosines[found]
 
 
 def vote(found: np.ndarray, cosines: np.ndarray, index: Index) -> float:
@@ -137,43 +139,76 @@ def choose_examples(docs: DataFrame, labels: DataFrame, size: int) -> pd.DataFra
         .drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True))
 
 
+def arrange(words: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_words: int,
+            n_examples: int) -> tuple[np.ndarray, ...]:
+    """The fields of an index from ``common`` to ``weights``, for each word in each example."""
+    often = np.bincount(words, minlength=n_words) >= max(1, COMMON_SHARE * n_examples)
+    common = np.where(often, np.cumsum(often) - 1, -1)
+    rows, inside = np.zeros((int(often.sum()), n_examples)), often[words]
+    rows[common[words[inside]], examples[inside]] = weights[inside]
+    words, examples, weights = words[~inside], examples[~inside], weights[~inside]
+    order = np.argsort(words, kind="stable")
+    starts = np.r_[0, np.cumsum(np.bincount(words, minlength=n_words))].astype(np.int64)
+    return common, rows, starts, examples[order].astype(np.int32), weights[order]
+
+
+def document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many documents there are, and how many have each of ``terms``."""
+
+    def count(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
+        counts = np.zeros(len(terms) + 1, np.int64)  # the last one counts all documents
+        for batch in batches:
+            for (text,) in batch:
+                found = terms_of(text)
+                at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
+                counts[np.unique(at[terms[at] == found])] += 1
+            counts[-1] += len(batch)
+        own = np.flatnonzero(counts)
+        for i in range(0, len(own), 50_000):
+            yield own[i:i + 50_000], counts[own[i:i + 50_000]]
+
+    totals = np.zeros(len(terms) + 1, np.int64)
+    if len(terms):
+        rows = summed(map_rows(docs.select("text"), count, TALLY, batch_rows=20, whole_task=True)).toPandas()
+        totals[rows["value"].to_numpy(np.int64)] = rows["n"]
+    return int(totals[-1]), totals[:-1]
+
+
 def build(docs: DataFrame, labels: DataFrame, size: int = EXAMPLES) -> Index:
     """Index labelled texts: a documented sample of ``size`` for each label.
 
-    Labels other than 0 and 1, NULL labels and labels without a text are left out; of repeated
-    labels the larger counts.
+    How rare a term is comes from all of ``docs``.  Labels other than 0 and 1, NULL labels and
+    labels without a text are left out; of repeated labels the larger counts.
     """
     examples = choose_examples(docs, labels, size)
+    terms = np.unique(np.concatenate([np.empty(0, np.int64), *examples["words"]]))
+    return index_examples(examples, terms, *document_counts(docs, terms))
+
+
+def index_examples(examples: pd.DataFrame, terms: np.ndarray, n_docs: int, having: np.ndarray) -> Index:
+    """The index of examples whose ``terms`` stand in ``having`` of ``n_docs`` documents."""
     toxic = examples["toxic"].to_numpy(np.int64)
     importance = examples["importance"].to_numpy(np.float64)
-    words = np.concatenate([np.empty(0, np.int64), *examples["words"]])
     rows = np.repeat(np.arange(len(examples)), [len(w) for w in examples["words"]])
+    at = np.searchsorted(terms, np.concatenate([np.empty(0, np.int64), *examples["words"]]))
     counts = np.concatenate([np.empty(0, np.int64), *examples["counts"]])
-    terms, at = np.unique(words, return_inverse=True)
     bad = np.bincount(at[toxic[rows] == 1], minlength=len(terms)).astype(float)
     good = np.bincount(at[toxic[rows] == 0], minlength=len(terms)).astype(float)
     n_bad, n_good = max(1, toxic.sum()), max(1, len(toxic) - toxic.sum())
     share = (bad + good) / (n_bad + n_good)
     spread = np.maximum(share * (1 - share) * (1 / n_bad + 1 / n_good), 1e-12)
     evidence = (bad / n_bad - good / n_good) ** 2 / spread
-    telling = (evidence >= LEAST_EVIDENCE) & (evidence >= LEAST_EFFECT * len(examples))
-    kept = np.flatnonzero(telling)
-    idf = np.log((1 + len(examples)) / (1 + bad[kept] + good[kept])) + 1
-    weights = np.zeros((len(kept), len(examples)))
-    inside = telling[at]
-    column = np.searchsorted(kept, at[inside])
-    weights[column, rows[inside]] = (1 + np.log(counts[inside])) * idf[column]
-    weights /= np.maximum(np.sqrt(np.sum(weights ** 2, axis=0)), 1e-12)
-    blocks = np.arange(0, len(examples), BLOCK)
-    block_max = np.maximum.reduceat(weights, blocks, axis=1) if len(blocks) and len(kept) else \
-        np.zeros((len(kept), len(blocks)))
-    index = Index(terms[kept], idf, weights, block_max, examples["doc_id"].to_numpy(np.int64), toxic,
-                  importance, np.empty(0), np.empty(0), 0.0)
+    idf = (np.log((1 + n_docs) / (1 + having)) + 1) * np.clip(evidence / FULL_EVIDENCE, LEAST_WEIGHT, 1)
+    weights = (1 + np.log(counts)) * idf[at]
+    weights /= np.sqrt(np.bincount(rows, weights ** 2, len(examples)))[rows]
+    index = Index(terms, idf, *arrange(at, rows, weights, len(terms), len(examples)),
+                  examples["doc_id"].to_numpy(np.int64), toxic, importance, np.empty(0), np.empty(0), 0.0)
     # Each example is scored by the others to learn what a vote is worth.
     votes = np.full(len(examples), -1.0)
+    ends = np.cumsum([0, *map(len, examples["words"])])
     for i in range(len(examples)):
-        own = np.flatnonzero(weights[:, i])
-        found, cosines = nearest(own, weights[own, i], index, NEIGHBOURS, without=i)
+        own = slice(ends[i], ends[i + 1])
+        found, cosines = nearest(at[own], weights[own], index, NEIGHBOURS, without=i)
         if len(found):
             votes[i] = vote(found, cosines, index)
     alone = votes < 0
@@ -186,7 +221,7 @@ def toxicity(docs: DataFrame, index: Index, size: int = NEIGHBOURS) -> DataFrame
     """Score texts: doc_id, score (0 to 1) and evidence, the nearest examples with their cosines.
 
     The score is the share of toxic texts among labelled ones with such a vote.  A NULL or empty
-    text, or one that shares no telling word with an example, gets the share among examples
+    text, or one that shares no word with an example, gets the share among examples
     like that.  Repeated rows are scored alike; other columns are ignored.
     """
 

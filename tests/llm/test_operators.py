@@ -193,12 +193,25 @@ def test_toxic_texts_are_found(spark, docs, no_docs):
     assert toxic_neighbours.toxicity(docs, empty).where("score = 0").count() == docs.count()
 
 
+def test_rare_insults_are_found(spark):
+    # Made up: each toxic text has one of 60 insults, so every insult stands in few examples.
+    def insult(i: int) -> str:
+        return "".join("qwxyz"[i // 4 % 60 // 5 ** k % 5] for k in range(3)) + "grub"
+
+    rows = [(i, prose(i, 60) + (" " + insult(i) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxic_neighbours.build(table, table.where("doc_id < 1200").select("doc_id", "toxic"))
+    found = by_id(toxic_neighbours.toxicity(table.where("doc_id >= 1200"), index))
+    right = [(found[i].score >= toxic_neighbours.TOXIC_FROM) == bool(toxic) for i, _, toxic in rows[1200:]]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_nearest_examples_are_exact():
     pick = np.random.default_rng(1)
-    weights = pick.random((30, 500)) * (pick.random((30, 500)) < 0.2)
-    blocks = np.arange(0, 500, toxic_neighbours.BLOCK)
-    index = toxic_neighbours.Index(np.arange(30), np.ones(30), weights,
-                                   np.maximum.reduceat(weights, blocks, axis=1), np.arange(500),
+    weights = pick.random((30, 500)) * (pick.random((30, 500)) < np.tile([0.2, 0.03], 15)[:, None])
+    words, examples = np.nonzero(weights)
+    parts = toxic_neighbours.arrange(words, examples, weights[words, examples], 30, 500)
+    index = toxic_neighbours.Index(np.arange(30), np.ones(30), *parts, np.arange(500),
                                    np.zeros(500, int), np.ones(500), np.empty(0), np.empty(0), 0.0)
     terms, own = np.array([1, 4, 9]), np.array([0.2, 0.7, 0.4])
     found, cosines = toxic_neighbours.nearest(terms, own, index, 10)
