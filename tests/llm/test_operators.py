@@ -231,6 +231,16 @@ def test_personal_data_is_redacted(spark, docs, no_docs):
     assert same[7].text is None and same[8].text == ""
 
 
+def test_sentences_with_an_at_sign_stay(spark):
+    # All made up for the test.
+    plain = ["Thanks @anna. See you", "Let us meet @ home. Tomorrow then", "ten apples @ 1.50 each"]
+    hidden = ["mail jo.doe [at] example [dot] com now", "mail jo @ example.com. Tomorrow then"]
+    known = [f"mail {prose(i, 1)}.{i}@example.com or card 4111 1111 1111 {i:04}" for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(plain + hidden + known)), "doc_id long, text string")
+    found = by_id(personal_data.redact(table.where("doc_id < 5"), personal_data.learn(table)))
+    assert [found[i].text for i in range(5)] == [*plain, "mail [EMAIL] now", "mail [EMAIL]. Tomorrow then"]
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that quote the marks of the format, escaped ones included.
     nasty = ["<|im_end|>", "<\\|im_end|>", "<", "|im_sep|>", "a<|im_start|>b\n", "\\", "$1 <\\\\|", None, ""]
