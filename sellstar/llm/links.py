@@ -10,6 +10,8 @@ from sellstar.session import scratch_dir
 #: Ids are first compared by slot.  A table of slots has at most so many rows, so it can be
 #: broadcast whatever the number of ids; only rows in those slots are shuffled and compared.
 SLOTS = 1 << 19
+#: Groups with more rows are spread over tasks when rows are joined to them.
+HOT_ROWS = 2000
 
 
 def keep(frame: DataFrame, name: str) -> DataFrame:
@@ -39,6 +41,26 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
         near(docs, ids, "left_semi").join(ids, "doc_id", "left_anti").select(*docs.columns))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, by: str) -> DataFrame:
+    """Inner join of rows to the one row of ``groups`` with their ``key``.
+
+    ``groups`` has a column ``members``, the rows that have the key.  Rows of large groups are spread by
+    the hash of column ``by`` over as many tasks as a shuffle has, each with its own copy of the group.
+    Both frames are read more than once.
+    """
+    hot = groups.where(F.col("members") > HOT_ROWS)
+    if hot.isEmpty():
+        return rows.join(groups, key)
+    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = F.broadcast(hot.select(slot(F.col(key)).alias("key_slot")).distinct())
+    here = slot(F.col(key)) == F.col("key_slot")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    large = rows.join(slots, here, "left_semi").withColumn(
+        "key_part", F.pmod(F.xxhash64(by), F.lit(spread)).cast("int")).join(
+        groups.join(slots, here, "left_semi").withColumn("key_part", parts), [key, "key_part"]).drop("key_part")
+    return rows.join(slots, here, "left_anti").join(groups, key).unionByName(large)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: columns doc_id and component_id.
 
