@@ -10,18 +10,24 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sellstar import schemas as S
+from sellstar.plans import backlog as D
 from sellstar.plans import batch_reports as B
+from sellstar.plans import catalog
 from sellstar.plans import checks as K
 from sellstar.plans import clean as C
 from sellstar.plans import enrich as E
 from sellstar.plans import load as L
 from sellstar.plans import model as M
+from sellstar.plans import repair
 from sellstar.plans import star_reports as R
 from sellstar.plans import weekly as W
 from sellstar.session import cut_lineage, scratch_dir
+from sellstar.sources import deliveries
 from sellstar.sources.exports import export_dimensions, export_fact_backup, restore_batch
 from sellstar.sources.feeds import feed_paths, ingest_feeds
 from sellstar.sources.store import TableStore
@@ -411,6 +417,78 @@ def restore_batch_backup(spark: SparkSession, folder: str) -> DataFrame:
     return restore_batch(backups)
 
 
+# --- deliveries over time ------------------------------------------------------
+
+FAULTY_DELIVERY = datetime.date(2025, 10, 27)
+
+
+def ragged_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of delivered files whose number of fields differs from their header's."""
+    return deliveries.ragged_records(read_table(spark, folder, "feed_file"))
+
+
+def delivered_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all delivered files, bound to the feed contract by their headers."""
+    return deliveries.delivered_lines(read_table(spark, folder, "feed_file"))
+
+
+def _delivered_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines of all deliveries in source order, read once for all that follows."""
+    return cut_lineage(C.clean_sales(deliveries.in_delivery_order(delivered_feed_lines(spark, folder))))
+
+
+def _load_backlog(spark: SparkSession, folder: str) -> tuple[DataFrame, TableStore]:
+    """Load all deliveries into a working copy of the star, with rejects and ragged records beside it."""
+    store, clean = _working_store(spark, folder), _delivered_sales(spark, folder)
+    store.replace_many({W.REJECTS: L.load_rejects(clean).select("src_file.*", "line_no", "chave_negocio", "reason"),
+                        W.RAGGED: ragged_csv_lines(spark, folder)})
+    accepted = L.accepted_lines(clean)
+    store.replace_many(D.load_backlog(accepted, _star(spark, folder)))
+    return accepted, store
+
+
+def load_delivery_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after all weekly deliveries, loaded oldest first as one job."""
+    return _load_backlog(spark, folder)[1].read("star_fact")
+
+
+def withdraw_delivery(spark: SparkSession, folder: str,
+                      delivered_on: datetime.date = FAULTY_DELIVERY) -> DataFrame:
+    """The loaded fact as if one delivery had never come; facts that only it had go to an archive."""
+    accepted, store = _load_backlog(spark, folder)
+    loaded = {name: store.read(name) for name in S.STAR_TABLES}
+    kept, archived = D.withdraw_delivery(accepted, read_table(spark, folder, "star_fact"), loaded, delivered_on)
+    store.replace("withdrawn_facts", archived)
+    return store.replace("star_fact", kept)
+
+
+def reseller_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reseller's name, state and city over the deliveries."""
+    return D.reseller_history(L.accepted_lines(_delivered_sales(spark, folder)),
+                              read_table(spark, folder, "star_reseller"))
+
+
+def project_units_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """How each delivery changed the units credited to every project."""
+    # One row for each weekly delivery.
+    days = [row[0] for row in read_table(spark, folder, "feed_file").select("delivered_on").distinct().collect()]
+    return D.project_units_by_delivery(L.accepted_lines(_delivered_sales(spark, folder)),
+                                       read_table(spark, folder, "star_fact"), days)
+
+
+def repair_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact with every constraint met; facts that cannot stay go to a quarantine first."""
+    store = _working_store(spark, folder)
+    split = cut_lineage(repair.split_stored_fact(_star(spark, folder)))
+    store.replace("quarantined_facts", repair.quarantined(split))
+    return store.replace("star_fact", repair.repaired(split))
+
+
+def create_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the star's tables in Spark's catalog and fill them; rows loaded and refused."""
+    return catalog.create_star_tables(spark, _star(spark, folder), scratch_dir(spark, "star-tables"))
+
+
 # --- enrichment -------------------------------------------------------------
 
 def fill_reserved_ids(spark: SparkSession, folder: str) -> DataFrame:

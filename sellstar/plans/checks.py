@@ -12,7 +12,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellstar import schemas as S
@@ -61,6 +61,15 @@ def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
         "table_name", F.col("found").alias("column_name"), "row_key")
 
 
+def row_faults(table: str) -> Column:
+    """What a row of a stored table lacks or cannot hold: an array of ``column: reason``."""
+    required = [S.SURROGATE_KEYS[table], S.NATURAL_KEYS[table], *REQUIRED_EXTRA.get(table, [])]
+    rules = [*[(F.col(c).isNull(), f"{c}: missing") for c in required],
+             *[(~fits_width(c, width), f"{c}: too_long") for c, width in S.STORED_WIDTHS.get(table, {}).items()],
+             *[(~fits_int(c), f"{c}: out_of_range") for c in S.STORED_INT_COLUMNS.get(table, [])]]
+    return F.array_compact(F.array(*[F.when(broken, F.lit(what)) for broken, what in rules]))
+
+
 def _as_text(df: DataFrame, column: str):
     kind = df.schema[column].dataType.simpleString()
     c = F.col(column)
