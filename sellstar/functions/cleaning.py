@@ -55,8 +55,12 @@ def decimal_number(c: Column | str) -> Column:
 
 
 def coerce_quantity(c: Column | str) -> Column:
-    """Units as a long: decimals truncate toward zero; junk, NULL or overflow give 0."""
-    return F.coalesce(decimal_number(c).try_cast("long"), F.lit(0).cast("long"))
+    """Units as a long: decimals truncate toward zero; junk, NULL or overflow give 0.
+
+    Whole numbers are read as such, since a double cannot tell large ones apart.
+    """
+    whole = F.when(_col(c).rlike(r"^[+-]?[0-9]+\z"), _col(c).try_cast("long"))
+    return F.coalesce(whole, decimal_number(c).try_cast("long"), F.lit(0).cast("long"))
 
 
 def quantity_is_readable(c: Column | str) -> Column:

@@ -48,6 +48,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_sales(_feed(spark, folder))
 
 
+def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines, materialised because several steps read them."""
+    return cut_lineage(_clean(spark, folder))
+
+
 # --- ingestion and cleaning -------------------------------------------------
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +109,7 @@ def batch_dim_distributor(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The batch sell-out fact, one row per clean line."""
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     return M.batch_fact(clean, M.batch_dim_date(clean), M.batch_dim_sale_type(clean),
                         M.batch_dim_product(clean))
 
@@ -346,7 +351,8 @@ def fact_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of the batch, from delivered lines to loaded facts."""
-    return L.batch_reconciliation(_feed(spark, folder), read_table(spark, folder, "star_fact"))
+    return L.batch_reconciliation(_feed(spark, folder), _clean_once(spark, folder),
+                                  read_table(spark, folder, "star_fact"))
 
 
 def _working_store(spark: SparkSession, folder: str) -> TableStore:
@@ -390,12 +396,10 @@ def resume_interrupted_load(spark: SparkSession, folder: str,
 
 def fact_backup_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the batch fact backup and return what reads back."""
-    backups = TableStore(spark, scratch_dir(spark, "backups"))
-    return export_fact_backup(batch_fact(spark, folder), backups)
+    return export_fact_backup(batch_fact(spark, folder), scratch_dir(spark, "backups"))
 
 
-def _batch_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    clean = _clean(spark, folder)
+def _batch_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
     return {
         "dim_date": M.batch_dim_date(clean), "dim_sale_type": M.batch_dim_sale_type(clean),
         "dim_product": M.batch_dim_product(clean), "dim_reseller": M.batch_dim_reseller(clean),
@@ -405,16 +409,14 @@ def _batch_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def dimension_export(spark: SparkSession, folder: str) -> DataFrame:
     """Back up the five batch dimensions, one folder per sheet; rows written per sheet."""
-    return export_dimensions(_batch_dimensions(spark, folder),
-                             TableStore(spark, scratch_dir(spark, "backups")))
+    return export_dimensions(_batch_dimensions(_clean_once(spark, folder)), scratch_dir(spark, "backups"))
 
 
 def restore_batch_backup(spark: SparkSession, folder: str) -> DataFrame:
     """Back up the batch and restore it, with natural values in place of keys."""
-    backups = TableStore(spark, scratch_dir(spark, "backups"))
-    export_fact_backup(batch_fact(spark, folder), backups)
-    export_dimensions(_batch_dimensions(spark, folder), backups)
-    return restore_batch(backups)
+    backups = scratch_dir(spark, "backups")
+    W.write_backups(W.WeeklyBatch(clean=_clean_once(spark, folder), accepted=None), backups)
+    return restore_batch(spark, backups)
 
 
 # --- deliveries over time ------------------------------------------------------

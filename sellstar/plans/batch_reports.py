@@ -73,7 +73,7 @@ def product_type_mix_by_distributor(clean: DataFrame) -> DataFrame:
 
 def cnpj_root_summary(clean: DataFrame) -> DataFrame:
     """Resellers with a 14-digit company id grouped by company root (first 8 digits)."""
-    companies = clean.filter(F.col("cnpj_revenda").rlike(r"^[0-9]{14}$"))
+    companies = clean.filter(F.col("cnpj_revenda").rlike(r"^[0-9]{14}\z"))
     return (companies.groupBy(F.substring("cnpj_revenda", 1, 8).alias("root"))
             .agg(F.count_distinct("cnpj_revenda").alias("branches"),
                  F.count(F.lit(1)).alias("lines"), F.sum("QTY").alias("units")))

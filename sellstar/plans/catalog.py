@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellstar import schemas as S
-from sellstar.plans.checks import row_faults
+from sellstar.plans.checks import required_columns, row_faults
 
 TABLE_NAMES = {"star_date": "dim_data", "star_sale_type": "dim_tipo_venda", "star_product": "dim_produto",
                "star_reseller": "drevenda", "star_distributor": "ddistribuidor", "star_fact": "fsellout"}
@@ -22,7 +22,8 @@ def declared_columns(table: str) -> str:
             return f"VARCHAR({widths[field.name]})"
         return "INT" if field.name in small else field.dataType.simpleString().upper()
 
-    return ", ".join(f"`{field.name}` {kind(field)}" for field in S.STORED_SCHEMAS[table])
+    return ", ".join(f"`{field.name}` {kind(field)}{' NOT NULL' if field.name in required_columns(table) else ''}"
+                     for field in S.STORED_SCHEMAS[table])
 
 
 def create_star_tables(spark: SparkSession, star: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def create_star_tables(spark: SparkSession, star: dict[str, DataFrame], folder:
 
     Tables that exist already keep their place and get the rows of ``star`` in place of their own.  Rows that lack a
     required value or hold one that is too wide are written to ``folder`` with their reasons instead.  Spark checks
-    the widths of later inserts itself.
+    the widths and required columns of later inserts itself.
     """
     counts = []
     for table, name in TABLE_NAMES.items():

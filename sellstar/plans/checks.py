@@ -53,18 +53,20 @@ def _findings(star: dict[str, DataFrame], rules: Callable[[str], list]) -> DataF
 def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
     """One row per stored row and required column holding NULL."""
     def rules(table: str) -> list:
-        required = [S.SURROGATE_KEYS[table], S.NATURAL_KEYS[table],
-                    *REQUIRED_EXTRA.get(table, [])]
-        return [(F.col(column).isNull(), F.lit(column)) for column in required]
+        return [(F.col(column).isNull(), F.lit(column)) for column in required_columns(table)]
 
     return _findings(star, rules).select(
         "table_name", F.col("found").alias("column_name"), "row_key")
 
 
+def required_columns(table: str) -> list[str]:
+    """The columns that every row of a stored table must fill."""
+    return [S.SURROGATE_KEYS[table], S.NATURAL_KEYS[table], *REQUIRED_EXTRA.get(table, [])]
+
+
 def row_faults(table: str) -> Column:
     """What a row of a stored table lacks or cannot hold: an array of ``column: reason``."""
-    required = [S.SURROGATE_KEYS[table], S.NATURAL_KEYS[table], *REQUIRED_EXTRA.get(table, [])]
-    rules = [*[(F.col(c).isNull(), f"{c}: missing") for c in required],
+    rules = [*[(F.col(c).isNull(), f"{c}: missing") for c in required_columns(table)],
              *[(~fits_width(c, width), f"{c}: too_long") for c, width in S.STORED_WIDTHS.get(table, {}).items()],
              *[(~fits_int(c), f"{c}: out_of_range") for c in S.STORED_INT_COLUMNS.get(table, [])]]
     return F.array_compact(F.array(*[F.when(broken, F.lit(what)) for broken, what in rules]))

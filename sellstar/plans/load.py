@@ -241,8 +241,8 @@ def fact_upsert_changes(accepted: DataFrame, star_date: DataFrame, star_sale_typ
                     F.col("_n_Projeto").alias("new_projeto")))
 
 
-def batch_reconciliation(feed: DataFrame, star_fact: DataFrame) -> DataFrame:
-    """Control totals of one batch as ``measure``, ``value`` rows.
+def batch_reconciliation(feed: DataFrame, clean: DataFrame, star_fact: DataFrame) -> DataFrame:
+    """Control totals of one batch, its feed lines and clean lines, as ``measure``, ``value`` rows.
 
     Measures: delivered lines, clean lines and units, clean lines without a
     business key, rejected lines, distinct accepted keys, units of the last
@@ -250,11 +250,9 @@ def batch_reconciliation(feed: DataFrame, star_fact: DataFrame) -> DataFrame:
     the batch date, product, reseller and distributor dimensions.  Each group
     of measures is one aggregation, so the whole report is a few passes.
     """
-    from sellstar.plans.clean import clean_sales
     from sellstar.plans.model import (date_members, distributor_members, product_members,
                                       reseller_members)
 
-    clean = clean_sales(feed)
     flagged = clean.withColumn("_reason", reject_reason(clean))
     line_totals = flagged.agg(
         F.count(F.lit(1)).alias("clean_lines"),

@@ -18,7 +18,9 @@ stopped anywhere is therefore finished by running it again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +128,7 @@ def star_of(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in S.STAR_TABLES}
 
 
-def write_backups(batch: WeeklyBatch, backups: TableStore) -> DataFrame:
+def write_backups(batch: WeeklyBatch, backups: str) -> DataFrame:
     """Write the batch fact and the five batch dimensions; return rows per sheet."""
     clean = batch.clean
     dims = {
@@ -139,7 +141,7 @@ def write_backups(batch: WeeklyBatch, backups: TableStore) -> DataFrame:
     return export_dimensions(dims, backups)
 
 
-def load_batch(batch: WeeklyBatch, store: TableStore, backups: TableStore | None, *,
+def load_batch(batch: WeeklyBatch, store: TableStore, backups: str | None, *,
                stop_after: str | None = None, publish=None, piecewise: bool = False,
                checks: bool = True) -> DataFrame:
     """Apply the stages after ingestion to one batch; return the stored fact.
@@ -187,8 +189,8 @@ def weekly_load(spark: SparkSession, mon_path: str, mob_path: str, store_root: s
                 stop_after: str | None = None, publish=None, **feed_options) -> DataFrame:
     """Run the weekly load and return the stored fact after it.
 
-    ``store_root`` holds the stored star (see ``seed_store``); backups go to
-    ``backup_root`` (default: ``<store_root>/_backups``).  ``stop_after`` ends
+    ``store_root`` holds the stored star (see ``seed_store``); backups go to a
+    new folder in ``backup_root`` (default: ``<store_root>/_backups``), named by the time.  ``stop_after`` ends
     the run after the named stage with ``StoppedAfter``, to rehearse a restart.
     ``publish``, when given, is called with the store after the fact merge
     (for example to publish the star to a database); the backups are written
@@ -197,14 +199,14 @@ def weekly_load(spark: SparkSession, mon_path: str, mob_path: str, store_root: s
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; stages are {STAGES}")
     store = TableStore(spark, store_root)
-    backups = TableStore(spark, backup_root or f"{store_root}/_backups")
+    backups = f"{backup_root or f'{store_root}/_backups'}/{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
     feed = ingest_feeds(spark, mon_path, mob_path, fmt, on_missing, **feed_options)
     batch = prepare_batch(feed, excluded_distributor)
-    if fmt == "csv" and on_missing != "empty":
-        # Lines whose field count differs from the header stay in the batch
-        # (short lines read missing fields as NULL); this report lists them.
-        ragged = ragged_csv_lines(spark, mon_path, S.FEED_RANKS["mon"], **feed_options) \
-            .unionByName(ragged_csv_lines(spark, mob_path, S.FEED_RANKS["mob"], **feed_options))
+    if fmt == "csv":
+        # Records with fields missing are in the batch, those with too many are not; this report lists both.
+        ragged = ragged_csv_lines(spark, mon_path, S.FEED_RANKS["mon"], on_missing=on_missing, **feed_options) \
+            .unionByName(ragged_csv_lines(spark, mob_path, S.FEED_RANKS["mob"], on_missing=on_missing,
+                                          **feed_options))
         store.replace(RAGGED, ragged)
     _stop("ingest", stop_after)
     return load_batch(batch, store, backups, stop_after=stop_after, publish=publish)

@@ -75,15 +75,12 @@ def ragged_records(files: DataFrame, sep: str = ";") -> DataFrame:
         F.col("found").cast("int").alias("found"), "record")
 
 
-def delivered_lines(files: DataFrame, sep: str = ";") -> DataFrame:
-    """The feed lines of the files, aligned to the contract by their headers' column names.
+def bind_columns(records: DataFrame, sep: str = ";") -> DataFrame:
+    """The contract columns of data records, by the names in their file's header; others stay as they are.
 
-    Columns: ``delivered_on``, ``src_file``, ``file_id``, ``line_no`` and the contract columns as text, with
-    missing-value tokens as NULL.  A record that lacks its last fields has NULL in them; one with more fields
-    than its header cannot be bound and is left to ``ragged_records``.  A file without a contract column
-    is an error.
+    Records with more fields than the header are left out.  A header without a contract column is an error.
     """
-    records = read_records(files, sep).where("found <= expected")
+    records = records.where("found <= expected")
     required = F.array(*[F.lit(c) for c in S.FEED_COLUMNS if c not in S.OPTIONAL_FEED_COLUMNS])
     records = _with_fields(_with_fields(records, "header", "names", sep), "record", "fields", sep)
     names = F.slice("names", 1, F.least("expected", F.lit(MOST_FIELDS)).cast("int"))
@@ -91,13 +88,25 @@ def delivered_lines(files: DataFrame, sep: str = ";") -> DataFrame:
     problem = F.concat(F.lit("delivered file "), F.col("file_id").cast("string"), F.lit(" lacks contract columns: "),
                        F.array_join(lacking, ", "))
     checked = F.when(F.size(lacking) == 0, names).otherwise(F.raise_error(problem))
-    bound = records.select(*FILE_ORDER, "line_no", checked.alias("names"), "fields")
+    others = [c for c in records.columns if c not in ("record", "header", "expected", "found", "names", "fields")]
+    bound = records.select(*others, checked.alias("names"), "fields")
 
     def value(name: str) -> Column:
         at = F.array_position("names", name).cast("int")
         return na_to_null(F.when(at > 0, F.get("fields", at - 1))).alias(name)
 
-    return bound.select(*FILE_ORDER, "line_no", *[value(name) for name in S.FEED_COLUMNS])
+    return bound.select(*others, *[value(name) for name in S.FEED_COLUMNS])
+
+
+def delivered_lines(files: DataFrame, sep: str = ";") -> DataFrame:
+    """The feed lines of the files, aligned to the contract by their headers' column names.
+
+    Columns: ``delivered_on``, ``src_file``, ``file_id``, ``line_no`` and the contract columns as text, with
+    missing-value tokens as NULL.  A record that lacks its last fields has NULL in them; one with more fields
+    than its header cannot be bound and is left to ``ragged_records``.  A file without a contract column
+    is an error.
+    """
+    return bind_columns(read_records(files, sep), sep)
 
 
 def in_delivery_order(lines: DataFrame) -> DataFrame:

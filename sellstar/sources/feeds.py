@@ -6,20 +6,18 @@ matched by name.  Every value is kept as text exactly as delivered, except the
 missing-value tokens, which become NULL.
 
 Feeds come as Parquet tables carrying their ``line_no`` or as ``;``-delimited
-CSV files with a header.  CSV has no row index, so the reader numbers rows in
-file order itself (see ``read_csv_feed``).
+CSV files with headers, whose lines the reader numbers itself (see ``read_csv_feed``).
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sellstar import schemas as S
 from sellstar.functions.cleaning import na_to_null_text
-from sellstar.operators.ordering import number_by_order
+from sellstar.sources.deliveries import bind_columns, read_records
 
 
 class MissingFeedError(FileNotFoundError):
@@ -35,13 +33,16 @@ def empty_feed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], S.FEED_SCHEMA)
 
 
+def _check_layout(present: list[str], path: str) -> None:
+    missing = [c for c in S.FEED_COLUMNS if c not in present and c not in S.OPTIONAL_FEED_COLUMNS]
+    if missing:
+        raise FeedLayoutError(f"feed {path} lacks contract columns: {missing}")
+
+
 def _align(raw: DataFrame, src_file: int, path: str) -> DataFrame:
     """Select the contract columns by name, as text, with NA tokens as NULL."""
     present = set(raw.columns)
-    missing = [c for c in S.FEED_COLUMNS
-               if c not in present and c not in S.OPTIONAL_FEED_COLUMNS]
-    if missing:
-        raise FeedLayoutError(f"feed {path} lacks contract columns: {missing}")
+    _check_layout(raw.columns, path)
     cols = [na_to_null_text(c).alias(c) if c in present
             else F.lit(None).cast("string").alias(c) for c in S.FEED_COLUMNS]
     return raw.select(F.lit(src_file).cast("int").alias("src_file"),
@@ -68,71 +69,64 @@ def read_parquet_feed(spark: SparkSession, path: str, src_file: int,
     return _align(raw, src_file, path)
 
 
-CORRUPT = "_corrupt_record"
-
+def _csv_records(spark: SparkSession, path: str, src_file: int, sep: str, encoding: str) -> DataFrame:
+    """Data records of a delimited feed's files, numbered through in path order.
 
-def _csv_lines(spark: SparkSession, path: str, sep: str, encoding: str,
-               on_missing: str) -> DataFrame | None:
-    """Rows of a delimited feed read as text with a declared schema, numbered in file order.
-
-    The schema is the header's columns, all text, plus ``_corrupt_record``,
-    which holds the raw line when its field count differs from the header's.
-    Returns None for a missing feed when ``on_missing='empty'``.
+    Each file has a header of its own, which counts as a line only in the first file.
     """
-    options = {"header": True, "sep": sep, "encoding": encoding, "escape": '"',
-               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     try:
-        header = spark.read.options(**options).option("inferSchema", False).csv(path).columns
+        found = spark.read.format("binaryFile").load(path)
     except AnalysisException as err:
         if not _path_missing(err):
             raise
-        if on_missing == "empty":
-            return None
         raise MissingFeedError(f"feed not found: {path}") from err
-    declared = T.StructType([T.StructField(c, T.StringType()) for c in header]
-                            + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.options(**options).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).schema(declared).csv(path))
-    located = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    numbered = number_by_order(located, "_row", block=[F.col("_file"), F.col("_split")],
-                               within=["_pos"])
-    numbered = numbered.withColumn("line_no", F.col("_row") + F.lit(1))
-    return numbered.drop("_file", "_split", "_pos", "_row")
+    files = found.select(
+        F.col("path").alias("file_id"), F.lit(None).cast("date").alias("delivered_on"),
+        F.lit(src_file).cast("int").alias("src_file"), F.decode("content", encoding).alias("content"))
+    records = read_records(files, sep)
+    lines = records.withColumn("_lines", F.length("record") - F.length(F.replace("record", F.lit("\n"))) + 1)
+    sizes = lines.groupBy("file_id").agg(F.max(F.col("line_no") + F.col("_lines") - 2).alias("_size"))
+    # One row for each file.
+    earlier = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("file_id", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    return (records.join(before, "file_id").withColumn("line_no", F.col("line_no") + F.col("_before"))
+            .drop("_before", "delivered_on"))
 
 
 def read_csv_feed(spark: SparkSession, path: str, src_file: int, sep: str = ";",
                   encoding: str = "UTF-8", on_missing: str = "error") -> DataFrame:
-    """Read one delimited feed with a header row, aligned to the contract.
-
-    Every column is read as text with a schema declared from the header,
-    blanks kept.  ``line_no`` is the line of the row in its file with the
-    header as line 1; when ``path`` holds several files they follow in path
-    order.  Rows are numbered by file, split start and position within the
-    split, so no task ever sees more than one split.  A line with too few
-    fields reads the missing ones as NULL; extra fields are ignored (see
+    """Read a delimited feed of one or more files with headers, aligned to the contract.
+
+    Columns are bound by each file's own header and read as text, blanks kept; quoted fields may hold separators
+    and line breaks.  ``line_no`` is the line that a record starts on, the header being line 1; more files follow in
+    path order.  A record with too few fields reads the missing ones as NULL; one with too many is left out (see
     ``ragged_csv_lines``).
     """
-    lines = _csv_lines(spark, path, sep, encoding, on_missing)
-    if lines is None:
-        return empty_feed(spark)
-    return _align(lines.drop(CORRUPT), src_file, path)
+    try:
+        records = _csv_records(spark, path, src_file, sep, encoding)
+        # The first file's header is looked at now; others are checked as they are read.
+        present = spark.read.options(header=True, sep=sep, encoding=encoding, escape='"').csv(path).columns
+        _check_layout(present, path)
+    except MissingFeedError:
+        if on_missing == "empty":
+            return empty_feed(spark)
+        raise
+    return bind_columns(records, sep).select("src_file", "line_no", *S.FEED_COLUMNS)
 
 
 def ragged_csv_lines(spark: SparkSession, path: str, src_file: int, sep: str = ";",
-                     encoding: str = "UTF-8") -> DataFrame:
-    """Lines of a delimited feed whose field count differs from the header's.
+                     encoding: str = "UTF-8", on_missing: str = "error") -> DataFrame:
+    """Records of a delimited feed whose field count differs from their header's.
 
-    Columns: ``src_file``, ``line_no`` and ``raw_line`` (the line as delivered).
+    Columns: ``src_file``, ``line_no`` and ``raw_line`` (the record as delivered).
     """
-    lines = _csv_lines(spark, path, sep, encoding, "error")
-    return (lines.filter(F.col(CORRUPT).isNotNull())
-            .select(F.lit(src_file).cast("int").alias("src_file"), "line_no",
-                    F.col(CORRUPT).alias("raw_line")))
+    try:
+        records = _csv_records(spark, path, src_file, sep, encoding).where("found <> expected")
+    except MissingFeedError:
+        if on_missing != "empty":
+            raise
+        return spark.createDataFrame([], "src_file int, line_no long, raw_line string")
+    return records.select("src_file", "line_no", F.col("record").alias("raw_line"))
 
 
 def read_feed(spark: SparkSession, path: str, src_file: int, fmt: str = "parquet",
@@ -150,11 +144,16 @@ def ingest_feeds(spark: SparkSession, mon_path: str, mob_path: str, fmt: str = "
     """Both feeds as one table of raw lines; source order is (src_file, line_no).
 
     The monitor feed is ``src_file`` 0 and the mobile feed 1.  A missing feed
-    raises ``MissingFeedError`` unless ``on_missing='empty'``, which reads it
-    as a typed feed with no lines.  The union needs no shuffle.
+    raises ``MissingFeedError`` unless ``on_missing='empty'``: half a delivery
+    is not loaded, so there are then no lines at all.  The union needs no shuffle.
     """
-    mon = read_feed(spark, mon_path, S.FEED_RANKS["mon"], fmt, on_missing, **options)
-    mob = read_feed(spark, mob_path, S.FEED_RANKS["mob"], fmt, on_missing, **options)
+    try:
+        mon = read_feed(spark, mon_path, S.FEED_RANKS["mon"], fmt, **options)
+        mob = read_feed(spark, mob_path, S.FEED_RANKS["mob"], fmt, **options)
+    except MissingFeedError:
+        if on_missing == "empty":
+            return empty_feed(spark)
+        raise
     return mon.unionByName(mob)
 
 

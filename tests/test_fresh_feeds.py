@@ -10,9 +10,9 @@ from sellstar.functions import cleaning as X
 
 def test_replaced_feed_is_read_anew(spark, small, tmp_path):
     for name in ("mon_feed", "mob_feed"):
-        shutil.copy(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = jobs.feed_ingest(spark, str(tmp_path)).count(), jobs.clean_sales(spark, str(tmp_path)).count()
-    shutil.copy(f"{small}/mob_feed.parquet", tmp_path / "mon_feed.parquet")
+    shutil.copyfile(f"{small}/mob_feed.parquet", tmp_path / "mon_feed.parquet")
     spark.catalog.refreshByPath(str(tmp_path))
     mobile = spark.read.parquet(f"{small}/mob_feed.parquet").count()
     assert jobs.feed_ingest(spark, str(tmp_path)).count() == 2 * mobile != before[0]
@@ -25,6 +25,12 @@ def test_a_final_newline_is_no_part_of_a_value(spark):
         == (0, None, "a\nb")
 
 
+def test_large_whole_quantities_stay_exact(spark):
+    texts = ["9007199254740993", "-9007199254740993", "9223372036854775808", "+7", "2.9", "1e3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "q string").select(X.coerce_quantity("q")).collect()
+    assert [r[0] for r in rows] == [9007199254740993, -9007199254740993, 9223372036854775807, 7, 2, 1000]
+
+
 def test_filters_use_parsed_values(spark, small):
     plan = jobs.clean_sales(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("Generate")]

@@ -17,7 +17,7 @@ from sellstar.plans import model as M
 from sellstar.plans.clean import clean_sales
 from sellstar.plans.weekly import seed_store, weekly_load
 from sellstar.sources.feeds import (FeedLayoutError, MissingFeedError, ingest_feeds,
-                                    ragged_csv_lines)
+                                    ragged_csv_lines, read_csv_feed)
 from sellstar.sources.store import TableStore
 
 MON_CSV = """\
@@ -168,7 +168,7 @@ def test_missing_feed_fails_unless_empty_is_asked(spark, delivery):
         ingest_feeds(spark, delivery[0], delivery[1] + ".absent", fmt="csv")
     feed = ingest_feeds(spark, delivery[0], delivery[1] + ".absent", fmt="csv",
                         on_missing="empty")
-    assert feed.count() == 9
+    assert feed.count() == 0  # half a delivery is none
     empty = clean_sales(ingest_feeds(spark, "/nonexistent/a", "/nonexistent/b",
                                      on_missing="empty"))
     assert empty.count() == 0
@@ -190,7 +190,7 @@ def test_rejects_and_accepted_lines_partition_clean_lines(clean):
     assert rejects + accepted == clean.count()
 
 
-def test_ragged_lines_are_reported_and_kept(spark):
+def test_ragged_lines_are_reported_and_only_short_ones_kept(spark):
     folder = tempfile.mkdtemp(prefix="golden-ragged-")
     lines = MON_CSV.splitlines()
     short = ";".join(lines[1].split(";")[:10])
@@ -199,6 +199,20 @@ def test_ragged_lines_are_reported_and_kept(spark):
     ragged = ragged_csv_lines(spark, path, 0).collect()
     assert sorted((r.line_no, r.raw_line) for r in ragged) == [(2, short), (3, long)]
     feed = ingest_feeds(spark, path, path, fmt="csv")
-    assert feed.filter("src_file = 0").count() == 9
+    assert feed.filter("src_file = 0").count() == 8
     row = feed.filter("src_file = 0 AND line_no = 2").first()
     assert row.Type == "MON" and row.Tier2_PartnerState is None
+
+
+def test_files_of_one_feed_keep_their_own_column_order(spark, tmp_path):
+    lines = MON_CSV.splitlines()
+    turned = [";".join(reversed(line.split(";"))) for line in (lines[0], lines[2])]
+    (tmp_path / "a.csv").write_text("\n".join([lines[0], lines[1].replace("ALFA", '"AL\nFA"', 1)]) + "\n")
+    (tmp_path / "b.csv").write_text("\n".join(turned))
+    feed = read_csv_feed(spark, str(tmp_path), 0).orderBy("line_no").collect()
+    other = ingest_feeds(spark, _write(str(tmp_path), "whole", MON_CSV), str(tmp_path / "none"), on_missing="empty",
+                         fmt="csv")
+    assert other.count() == 0
+    assert [r.line_no for r in feed] == [2, 4] and feed[0].Distributor == "AL\nFA"
+    whole = read_csv_feed(spark, str(tmp_path / "whole"), 0).where("line_no = 3").first()
+    assert tuple(feed[1])[2:] == tuple(whole)[2:]

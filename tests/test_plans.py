@@ -12,7 +12,8 @@ from sellstar import jobs
 
 # Jobs that write to a store or backup folder; their plans are covered by the load tests.
 WRITING = {"weekly_load", "reload_same_batch", "resume_interrupted_load", "fact_backup_export",
-           "dimension_export", "restore_batch_backup"}
+           "dimension_export", "restore_batch_backup", "load_delivery_backlog", "withdraw_delivery",
+           "repair_stored_fact", "create_star_tables"}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF")
 

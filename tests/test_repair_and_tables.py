@@ -54,6 +54,8 @@ def test_key_must_end_in_its_own_date_and_quantity(spark, small):
 
 def test_catalog_tables_hold_the_star_and_refuse_wide_values(spark, small, tmp_path):
     star = {name: jobs.read_table(spark, small, name) for name in S.STAR_TABLES}
+    wide = star["star_fact"].first().asDict() | {"Projeto": "x" * 51}
+    star["star_fact"] = star["star_fact"].unionByName(spark.createDataFrame([wide], star["star_fact"].schema))
     for run in ("first", "second"):
         counts = {r.table_name: (r.loaded, r.refused)
                   for r in catalog.create_star_tables(spark, star, str(tmp_path / run)).collect()}
@@ -62,6 +64,7 @@ def test_catalog_tables_hold_the_star_and_refuse_wide_values(spark, small, tmp_p
             assert loaded + refused == star[table].count() and spark.table(name).count() == loaded
     assert counts["fsellout"][1] > 0
     before = spark.table("dim_produto").count()
-    with pytest.raises(PySparkException):
-        spark.sql(f"INSERT INTO dim_produto VALUES (1, '{'x' * 101}', 'MON', 'Y')")
+    for values in (f"1, '{'x' * 101}', 'MON', 'Y'", "1, NULL, 'MON', 'Y'"):
+        with pytest.raises(PySparkException):
+            spark.sql(f"INSERT INTO dim_produto VALUES ({values})")
     assert spark.table("dim_produto").count() == before
