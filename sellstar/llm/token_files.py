@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 from pyspark import TaskContext
@@ -88,8 +89,9 @@ class WordEncoder:
             words = text.lower().split()  # bytes: only A-Z and ASCII white space
             if missing := self.unknown(set(words)):
                 if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    missing = set(words)
+                    # Frequent words came first, so the oldest are worth keeping.
+                    self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+                    missing = self.unknown(set(words))
                 self.learn(set(missing))
             out.append(np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4"))
         return out
