@@ -31,7 +31,7 @@ def create_star_tables(spark: SparkSession, star: dict[str, DataFrame], folder:
 
     Tables that exist already keep their place and get the rows of ``star`` in place of their own.  Rows that lack a
     required value or hold one that is too wide are written to ``folder`` with their reasons instead.  Spark checks
-    the widths and required columns of later inserts itself.
+    the widths of later inserts itself; it notes which columns are required but does not check Parquet tables for NULLs.
     """
     counts = []
     for table, name in TABLE_NAMES.items():
