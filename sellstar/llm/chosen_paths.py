@@ -98,8 +98,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
-def close_pairs(percent: int):
-    """A generator of pairs whose sketches agree, from rows in order of node and part."""
+def close_pairs(percent: int, nearest: bool):
+    """A generator of pairs whose sketches agree, from rows in order of node and part.
+
+    With ``nearest``, each set comes only with the one that it agrees with most.
+    """
     limit = percent / 100
     agree = TOKENS * limit - MARGIN * math.sqrt(TOKENS * limit * (1 - limit))
 
@@ -121,6 +124,11 @@ def close_pairs(percent: int):
                 fits &= 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
                 if low < high:  # pairs within a part are found where it meets itself
                     fits &= sides[a] != sides[b]
+                if nearest and fits.any():
+                    a, b, best = a[fits], b[fits], same[a[fits] - at, b[fits]]
+                    order = np.lexsort((-best, a))
+                    a, b = a[order], b[order]
+                    fits = np.r_[True, a[1:] != a[:-1]]
                 for i, j in zip(ids[a[fits]].tolist(), ids[b[fits]].tolist(), strict=True):
                     yield min(i, j), max(i, j)
 
@@ -153,7 +161,14 @@ def grow(sets: DataFrame, first_tree: int, trees: int, percent: int) -> tuple[Da
             sets.select("doc_id", "tokens"), "doc_id")
 
 
-def candidates(sets: DataFrame, ended: DataFrame, percent: int) -> DataFrame:
+def in_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with a ``class`` for each group that the links found so far hold together."""
+    return keep(sets.join(components(links), "doc_id", "left").select(
+        "doc_id", "n_shingles", "tokens", "sketch", F.coalesce("component_id", "doc_id").alias("class")),
+        "classed-sets")
+
+
+def candidates(sets: DataFrame, ended: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of different classes that a final node holds and whose sketches agree."""
     parts = F.ceil(F.col("members") / PART_SETS).cast("int")
     placed = (ended.withColumn("parts", parts)
@@ -163,7 +178,7 @@ def candidates(sets: DataFrame, ended: DataFrame, percent: int) -> DataFrame:
               .select("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                       "class", "doc_id", "n_shingles", "own", "sketch"))
     nodes = placed.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
-    return map_rows(nodes, close_pairs(percent), "a long, b long", whole_task=True).distinct()
+    return map_rows(nodes, close_pairs(percent, nearest), "a long, b long", whole_task=True).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
@@ -204,16 +219,17 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
                    .agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a"))
                    .select("a", F.col("doc_id").alias("b")), "first-pairs")
     links = keep(confirmed(nearest, docs, size, percent), "first-links")
-    classes = keep(components(links), "classes")
-    classed = keep(sets.join(classes, "doc_id", "left").select(
-        "doc_id", "n_shingles", "tokens", "sketch", F.coalesce("component_id", "doc_id").alias("class")),
-        "classed-sets")
+    classed = in_classes(sets, links)
 
     trees, wanted = 0, trees_needed(2, percent, recall)
     while trees < wanted:
         ended, levels = grow(classed, trees, wanted - trees, percent)
-        pairs = keep(candidates(classed, ended, percent), "close-pairs")
-        links = links.unionByName(keep(confirmed(pairs, docs, size, percent), "tree-links"))
+        # Each set's nearest neighbour joins most of what belongs together; then only pairs that are
+        # still apart are compared, which are few even where thousands of sets are alike.
+        for nearest in (True, False):
+            pairs = keep(candidates(classed, ended, percent, nearest), "close-pairs")
+            links = links.unionByName(keep(confirmed(pairs, docs, size, percent), "tree-links"))
+            classed = in_classes(sets, links)
         trees, wanted = wanted, trees_needed(levels, percent, recall)
 
     groups = sets.join(components(links), "doc_id", "left").select(
