@@ -95,7 +95,8 @@ def bind_columns(records: DataFrame, sep: str = ";") -> DataFrame:
         at = F.array_position("names", name).cast("int")
         return na_to_null(F.when(at > 0, F.get("fields", at - 1))).alias(name)
 
-    return bound.select(*others, *[value(name) for name in S.FEED_COLUMNS])
+    # A generated row again: what reads a column does not look it up in the record once more.
+    return bound.select(*others, F.inline(F.array(F.struct(*[value(name) for name in S.FEED_COLUMNS]))))
 
 
 def delivered_lines(files: DataFrame, sep: str = ";") -> DataFrame:
