@@ -59,8 +59,8 @@ def read_records(files: DataFrame, sep: str = ";") -> DataFrame:
                     lambda record: record["n"] > 0)
     split = (files.select(*FILE_ORDER, records.alias("records"))
              .select(*FILE_ORDER, "records", F.get(header, F.lit(0)).alias("header"), held.alias("held"))
-             .select(*FILE_ORDER, "header", "held", F.array_position("records", F.col("header")).alias("header_at"),
-                     F.posexplode("records").alias("at", "record")))
+             .withColumn("header_at", F.array_position("records", F.col("header")))
+             .select(*FILE_ORDER, "header", "held", "header_at", F.posexplode("records").alias("at", "record")))
     before = F.aggregate(F.filter("held", lambda record: record["at"] < F.col("at")), F.lit(0),
                          lambda total, record: total + record["n"])
     return split.where((F.col("record") != "") & (F.col("at") >= F.col("header_at"))).select(
