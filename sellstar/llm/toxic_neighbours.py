@@ -1,8 +1,12 @@
 """Toxicity by the votes of the most similar labelled texts.
 
 Texts are compared by TF-IDF cosine over all their terms.  Those that tell the two labels apart
-weigh more, so that what a text is about does not drown what makes it toxic.  Terms are words and their beginnings,
-which insults keep when they are inflected or joined to other words.
+weigh more, so that what a text is about does not drown what makes it toxic.  Terms are words and
+their beginnings, which insults keep when they are inflected or joined to other words.
+
+Labelled texts stand in blocks of similar ones, and the index knows the largest weight of each common
+term in each block.  These give a bound for every cosine in a block, and blocks whose bound does not
+reach the neighbours found so far are skipped, so the result is exact.
 """
 
 from __future__ import annotations
@@ -33,8 +37,13 @@ NEIGHBOURS = 25
 #: A term weighs in full from this chi-squared (one degree) of its shares in the two labels on,
 #: and others in proportion, but never less than LEAST_WEIGHT.
 FULL_EVIDENCE, LEAST_WEIGHT = 24.0, 0.03
-#: Words in at least this share of the examples have a row with a weight for every example.
+#: Words in at least this share of the examples have a weight for every example, and block maxima.
 COMMON_SHARE = 1 / 16
+BLOCK = 16
+#: Blocks with the highest bounds to compare first; each further step takes twice as many.
+FIRST_BLOCKS = 16
+#: More than rounding can change a cosine by.
+ROUNDING = 1e-9
 STEM_BYTES = 4
 TOXIC_FROM = 0.3
 
@@ -45,10 +54,12 @@ class Index(NamedTuple):
     words: np.ndarray  # hashes, ascending
     idf: np.ndarray  # times how telling the word is
     common: np.ndarray  # the row of each common word, -1 for others
-    rows: np.ndarray  # common word x example
+    rows: np.ndarray  # a row for each block of each common word in turn
+    tops: np.ndarray  # common word x block: the largest weight
     starts: np.ndarray  # where each other word's examples start, and the end of the last
-    examples: np.ndarray
+    places: np.ndarray
     weights: np.ndarray
+    examples: np.ndarray  # the example at each place, -1 for none
     example_ids: np.ndarray
     toxic: np.ndarray
     importance: np.ndarray  # rows that each example stands for
@@ -81,16 +92,30 @@ def nearest(terms: np.ndarray, weights: np.ndarray, index: Index, size: int,
             without: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """The ``size`` most similar examples and their cosines, exactly; ties go to the first."""
     common = index.common[terms]
-    all_cosines = weights[common >= 0] @ index.rows[common[common >= 0]]
-    terms, weights = terms[common < 0], weights[common < 0]
-    for start, end, weight in zip(index.starts[terms].tolist(), index.starts[terms + 1].tolist(),
-                                  weights.tolist(), strict=True):
-        all_cosines[index.examples[start:end]] += weight * index.weights[start:end]
-    if without >= 0:
-        all_cosines[without] = 0
-    found = np.argsort(-np.round(all_cosines, 12), kind="stable")[:size]
-    found = found[all_cosines[found] > 0]
-    return found, all_cosines[found]
+    rare, rare_weights = terms[common < 0], weights[common < 0]
+    weights, common = weights[common >= 0], common[common >= 0]
+    lengths = index.starts[rare + 1] - index.starts[rare]
+    at = np.arange(lengths.sum()) + np.repeat(index.starts[rare + 1] - np.cumsum(lengths), lengths)
+    partial = np.bincount(index.places[at], index.weights[at] * np.repeat(rare_weights, lengths),
+                          len(index.examples)).astype(float).reshape(-1, BLOCK)
+    bounds = partial.max(axis=1) + weights @ index.tops[common]
+    blocks = np.argsort(-bounds)
+    blocks, step, least = blocks[bounds[blocks] > 0], FIRST_BLOCKS, 0.0
+    cosines = np.zeros_like(partial)
+    while len(blocks):
+        now, blocks = blocks[:step], blocks[step:]
+        rows = np.take(index.rows, common[:, None] * len(bounds) + now, axis=0)
+        rows = rows.reshape(len(common), len(now) * BLOCK)
+        cosines[now] = partial[now] + (weights @ rows).reshape(-1, BLOCK)
+        if without >= 0:
+            cosines.flat[index.examples == without] = 0
+        if cosines.size > size:
+            least = np.partition(cosines.ravel(), -size)[-size]
+        blocks, step = blocks[bounds[blocks] >= least - ROUNDING], 2 * step
+    places = np.flatnonzero((cosines.ravel() > 0) & (cosines.ravel() >= least - ROUNDING))
+    found, cosines = index.examples[places], cosines.ravel()[places]
+    order = np.lexsort((found, -np.round(cosines, 12)))[:size]
+    return found[order], cosines[order]
 
 
 def vote(found: np.ndarray, cosines: np.ndarray, index: Index) -> float:
@@ -139,17 +164,36 @@ def choose_examples(docs: DataFrame, labels: DataFrame, size: int) -> pd.DataFra
         .drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True))
 
 
+def similar_blocks(weights: np.ndarray, examples: np.ndarray) -> list[np.ndarray]:
+    """Split examples (rows of ``weights``) in halves around two unlike ones until each fits a block."""
+    if len(examples) <= BLOCK:
+        return [examples]
+    own = weights[examples]
+    one = own @ own[np.argmin(own @ own[0])]
+    other = own @ own[np.argmin(one)]
+    order = np.argsort(other - one, kind="stable")
+    half = -(-len(examples) // (2 * BLOCK)) * BLOCK  # only the last block may have free places
+    return similar_blocks(weights, examples[order[:half]]) + similar_blocks(weights, examples[order[half:]])
+
+
 def arrange(words: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_words: int,
             n_examples: int) -> tuple[np.ndarray, ...]:
-    """The fields of an index from ``common`` to ``weights``, for each word in each example."""
+    """The fields of an index from ``common`` to ``examples``, for each word in each example."""
     often = np.bincount(words, minlength=n_words) >= max(1, COMMON_SHARE * n_examples)
     common = np.where(often, np.cumsum(often) - 1, -1)
-    rows, inside = np.zeros((int(often.sum()), n_examples)), often[words]
-    rows[common[words[inside]], examples[inside]] = weights[inside]
-    words, examples, weights = words[~inside], examples[~inside], weights[~inside]
-    order = np.argsort(words, kind="stable")
+    inside = often[words]
+    n_blocks = -(-n_examples // BLOCK)
+    rows = np.zeros((n_blocks * BLOCK, int(often.sum())))
+    rows[examples[inside], common[words[inside]]] = weights[inside]
+    order = np.concatenate(similar_blocks(rows, np.arange(n_examples)))
+    rows[:n_examples] = rows[order]
+    rows = np.ascontiguousarray(rows.T).reshape(rows.shape[1], n_blocks, BLOCK)
+    place = np.argsort(order)
+    words, places, weights = words[~inside], place[examples[~inside]], weights[~inside]
+    by_word = np.argsort(words, kind="stable")
     starts = np.r_[0, np.cumsum(np.bincount(words, minlength=n_words))].astype(np.int64)
-    return common, rows, starts, examples[order].astype(np.int32), weights[order]
+    return (common, rows.reshape(len(rows) * n_blocks, BLOCK), rows.max(axis=2), starts, places[by_word].astype(np.int32), weights[by_word],
+            np.r_[order, np.full(n_blocks * BLOCK - n_examples, -1)])
 
 
 def document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:

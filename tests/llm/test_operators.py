@@ -206,16 +206,24 @@ def test_rare_insults_are_found(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("n_examples", [1, 5, 500])
+def test_nearest_examples_are_exact(n_examples):
     pick = np.random.default_rng(1)
-    weights = pick.random((30, 500)) * (pick.random((30, 500)) < np.tile([0.2, 0.03], 15)[:, None])
+    weights = pick.random((60, n_examples)) * (pick.random((60, n_examples)) < np.tile([0.4, 0.03], 30)[:, None])
+    weights[:, n_examples // 2:] = weights[:, :n_examples - n_examples // 2]  # every text twice: ties
     words, examples = np.nonzero(weights)
-    parts = toxic_neighbours.arrange(words, examples, weights[words, examples], 30, 500)
-    index = toxic_neighbours.Index(np.arange(30), np.ones(30), *parts, np.arange(500),
-                                   np.zeros(500, int), np.ones(500), np.empty(0), np.empty(0), 0.0)
-    terms, own = np.array([1, 4, 9]), np.array([0.2, 0.7, 0.4])
-    found, cosines = toxic_neighbours.nearest(terms, own, index, 10)
-    assert np.allclose(cosines, np.sort(own @ weights[terms])[::-1][:10]) and len(set(found)) == 10
+    parts = toxic_neighbours.arrange(words, examples, weights[words, examples], 60, n_examples)
+    index = toxic_neighbours.Index(np.arange(60), np.ones(60), *parts, np.arange(n_examples), np.zeros(n_examples, int),
+                                   np.ones(n_examples), np.empty(0), np.empty(0), 0.0)
+    for without in [-1, *range(min(40, n_examples))]:
+        terms = np.flatnonzero(pick.random(60) < 0.2)
+        own = pick.random(len(terms)) ** 4
+        found, cosines = toxic_neighbours.nearest(terms, own, index, 25, without)
+        every = own @ weights[terms]
+        every[without if without >= 0 else []] = 0
+        order = np.argsort(-np.round(every, 12), kind="stable")[:25]
+        assert found.tolist() == order[every[order] > 0].tolist()
+        assert np.allclose(cosines, every[found])
 
 
 def test_personal_data_is_redacted(spark, docs, no_docs):
