@@ -21,10 +21,12 @@ from sellstar.llm.words import (
 )
 
 #: For texts of up to so many bytes: the smallest and the largest allowed ratio of
-#: original to compressed size, where there are too few texts to learn from.
+#: original to compressed size, as far as there are no texts to learn from.
 GENERAL_BANDS = ((200, 0.5, 3.0), (1_000, 0.9, 5.0), (10_000, 1.15, 7.0), (float("inf"), 1.25, 9.0))
-#: A band is learnt from at least so many different texts of the nearest lengths.
+#: A band is learnt from so many different texts of the nearest lengths, or more, if there are as many.
 LEAST_TEXTS = 100
+#: The general bands count as much as so many texts.
+GENERAL_TEXTS = 10
 #: How far a ratio's logarithm may lie from the median of its length: so many times the distance
 #: of the quartile on that side, and at least LEAST_MARGIN.
 QUARTILES, LEAST_MARGIN = 6, 0.25
@@ -50,9 +52,9 @@ def bands(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     and number of texts.  Half the texts may be junk of one kind before a median follows them.
     """
     sizes = 2 ** ((np.arange(LENGTHS) + 0.5) / 2)
-    low, high = np.array([next(b[1:] for b in GENERAL_BANDS if size <= b[0]) for size in sizes]).T
-    if counts[:, 2].sum() < LEAST_TEXTS:
-        return low, high
+    low, high = np.log([next(b[1:] for b in GENERAL_BANDS if size <= b[0]) for size in sizes]).T
+    if not len(counts):
+        return np.exp(low), np.exp(high)
     counts = counts[np.argsort(counts[:, 1], kind="stable")]
     for length in range(LENGTHS):
         away = np.abs(counts[:, 0] - length)
@@ -60,9 +62,10 @@ def bands(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         near = counts[away <= np.searchsorted(texts, LEAST_TEXTS)]
         up_to = np.cumsum(near[:, 2])
         first, middle, third = near[np.searchsorted(up_to, up_to[-1] * np.array([0.25, 0.5, 0.75])), 1] / STEPS
-        low[length] = np.exp(middle - max(LEAST_MARGIN, QUARTILES * (middle - first)))
-        high[length] = np.exp(middle + max(LEAST_MARGIN, QUARTILES * (third - middle)))
-    return low, high
+        general = GENERAL_TEXTS / (GENERAL_TEXTS + up_to[-1])
+        low[length] += (1 - general) * (middle - max(LEAST_MARGIN, QUARTILES * (middle - first)) - low[length])
+        high[length] += (1 - general) * (middle + max(LEAST_MARGIN, QUARTILES * (third - middle)) - high[length])
+    return np.exp(low), np.exp(high)
 
 
 def repeated_words(words: np.ndarray, size: int = 5) -> int:
@@ -126,8 +129,8 @@ def quality(docs: DataFrame) -> DataFrame:
     fits = ~outside(F.col("whole")) & (2 * bad <= F.size("chunks"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.coalesce("whole.ratio", F.lit(0.0)).alias("whole_ratio"), bad.alias("bad_chunks"),
-        (F.coalesce(fits, F.lit(False)) & ~F.col("base_failed")).alias("kept"))
+        (F.coalesce(fits, F.lit(False)) & ~F.col("base_failed")).alias("kept"),
+        F.coalesce("whole.ratio", F.lit(0.0)).alias("whole_ratio"), bad.alias("bad_chunks"))
 
 
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,17 @@ def test_quality_bands_follow_the_texts(spark):
     assert not any(found[i].kept or found[i].base_failed for i in range(1800, 1806))
 
 
+def test_quality_bands_change_little_with_one_more_text():
+    # Made-up texts of one length: the logarithm of their ratios lies around 0.9.
+    def learnt(texts: int) -> np.ndarray:
+        steps = np.arange(texts) % 9 + 176
+        return np.log(compression_bands.bands(np.stack([np.full(texts, 22), steps, np.ones(texts, int)], 1)))
+
+    widths = [learnt(texts)[:, 22] for texts in range(1, 300)]
+    assert np.abs(np.diff(widths[8:], axis=0)).max() < 0.05
+    assert compression_bands.bands(np.empty((0, 3), np.int64))[0][22] == pytest.approx(1.15)
+
+
 def test_language_of_held_out_texts(spark, docs, no_docs):
     # Two made-up languages with their own syllables.
     rows = [(i, prose(i, 80) if i % 2 else prose(i, 80)[::-1].replace("a", "ü"), "ab" if i % 2 else "cd")
