@@ -12,6 +12,7 @@ that is the same for all; each such shingle puts them in the tree of its first d
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, groupby
 
@@ -29,6 +30,8 @@ LEAF, FANOUT = 8, 8
 #: Counters for the frequency of shingles; those that share one only change their order.
 COUNTERS = 1 << 22
 COUNTED_FROM = 8
+#: Counters that are added up and packed together.
+BLOCK = 1 << 12
 #: Larger trees are split into trees of about so many documents for each pair of parts.
 TREE_SIZE = 4000
 
@@ -45,7 +48,11 @@ def counter_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """For each counter, the logarithm of how many documents have a shingle that it counts."""
+    """For each counter, the logarithm of how many documents have a shingle that it counts.
+
+    Tasks add the counts up by blocks of counters and pack them, so that only a byte for each
+    counter leaves them.
+    """
 
     def count(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
         counts = np.zeros(COUNTERS, np.int32)
@@ -53,15 +60,21 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
             for (text,) in batch:
                 np.add.at(counts, counter_of(shingle_set(text, size)), 1)
         often = np.flatnonzero(counts >= COUNTED_FROM)
-        for i in range(0, len(often), 50_000):
-            yield often[i:i + 50_000], counts[often[i:i + 50_000]]
+        for own in np.split(often, np.flatnonzero(np.diff(often // BLOCK)) + 1) if len(often) else ():
+            yield int(own[0]) // BLOCK, (own % BLOCK).astype("<u4").tobytes(), counts[own].astype("<u4").tobytes()
+
+    def add(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
+        totals = defaultdict(lambda: np.zeros(BLOCK, np.int64))
+        for block, counters, counts in chain.from_iterable(batches):
+            totals[block][np.frombuffer(counters, "<u4")] += np.frombuffer(counts, "<u4")
+        for block, total in totals.items():
+            yield block, np.log2(total + 1).astype(np.uint8).tobytes()
 
-    found = map_rows(docs.select("text"), count, "counter array<int>, n array<int>", batch_rows=20,
+    found = map_rows(docs.select("text"), count, "block int, counters binary, counts binary", batch_rows=200,
                      whole_task=True)
-    total = (found.select(F.explode(F.arrays_zip("counter", "n")).alias("c"))
-             .groupBy("c.counter").agg(F.sum("c.n").alias("n")).toPandas())
     levels = np.zeros(COUNTERS, np.uint8)
-    levels[total["counter"].to_numpy(np.int64)] = np.log2(total["n"].to_numpy(float) + 1)
+    for row in map_rows(found.repartition("block"), add, "block int, levels binary", whole_task=True).collect():
+        levels[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.levels, np.uint8)
     return levels
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
 from sellstar.llm import (
@@ -103,6 +104,19 @@ def test_benchmark_overlap_equals_scan(spark, docs, no_docs, texts):
     assert benchmark_overlap.overlap(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_frequency_levels_leave_tasks_packed(spark, monkeypatch):
+    """One byte a counter reaches the caller, whatever the number of shingles."""
+    rows = [(prose(seed % 3, 400),) for seed in range(60)]
+    counts = np.zeros(similar_documents.COUNTERS, np.int64)
+    for (text,) in rows:
+        counts[similar_documents.counter_of(similar_documents.shingle_set(text.encode(), 5))] += 1
+    frame, sent, collect = spark.createDataFrame(rows, "text string").coalesce(1), [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda self: sent.extend(found := collect(self)) or found)
+    levels = similar_documents.frequency_levels(frame, 5)
+    assert levels.tolist() == np.log2(counts + 1).astype(np.uint8).tolist()
+    assert 0 < len(sent) <= similar_documents.COUNTERS // similar_documents.BLOCK
+
+
 def test_similar_documents_equal_all_pairs(spark, no_docs, texts):
     pick, rows = random.Random(5), dict(texts)
     for i in range(100, 140):  # near copies on both sides of the limit
