@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sellstar.session import scratch_dir
 
-#: Ids are first compared by slot.  A table of slots has at most so many rows, so it can be
-#: broadcast whatever the number of ids; only rows in those slots are shuffled and compared.
+#: Ids are first compared by slot.  There are so many slots, a bit for each and 64 in a row, so they
+#: can be broadcast whatever the number of ids; only rows in those slots are shuffled and compared.
 SLOTS = 1 << 19
 #: Groups with more rows are spread over tasks when rows are joined to them.
 HOT_ROWS = 2000
@@ -30,8 +30,11 @@ def slot(doc_id: Column) -> Column:
 
 def near(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Rows of ``docs`` whose slot is (``left_semi``) or is not (``left_anti``) that of an id."""
-    slots = F.broadcast(ids.select(slot(F.col("doc_id")).alias("id_slot")).distinct())
-    return docs.join(slots, slot(docs["doc_id"]) == slots["id_slot"], how)
+    slots = F.broadcast(ids.select(slot(F.col("doc_id")).alias("id_slot")).groupBy(
+        F.shiftright("id_slot", 6).alias("id_field")).agg(F.expr("bit_or(shiftleft(1L, id_slot & 63))").alias("id_bits")))
+    own = slot(docs["doc_id"])
+    return docs.join(slots, (F.shiftright(own, 6) == slots["id_field"])
+                     & (F.getbit(slots["id_bits"], own.bitwiseAND(63)) == 1), how)
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
