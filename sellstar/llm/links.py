@@ -1,11 +1,11 @@
-"""Keep intermediate tables, select documents by id, and group linked documents."""
+"""Select documents by id, join them to groups, and group linked documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellstar.session import scratch_dir
+from sellstar.session import keep
 
 #: Ids are first compared by slot.  There are so many slots, a bit for each and 64 in a row, so they
 #: can be broadcast whatever the number of ids; only rows in those slots are shuffled and compared.
@@ -14,16 +14,6 @@ SLOTS = 1 << 19
 HOT_ROWS = 2000
 
 
-def keep(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table that several steps read to the cluster's shared folder, and read it there.
-
-    It is computed once, survives the loss of executors, and its size is known to the planner.
-    """
-    path = f"{scratch_dir(frame.sparkSession, name)}/table"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def slot(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)).cast("int")
 

@@ -26,7 +26,7 @@ from sellstar.operators.ordering import first_row_per_key, last_row_per_key
 from sellstar.plans import weekly as W
 from sellstar.plans.clean import clean_sales
 from sellstar.plans.load import sale_month
-from sellstar.session import cut_lineage
+from sellstar.session import cut_lineage, keep
 from sellstar.sources.store import WHOLE, TableStore
 
 DATES = "stream_date_weeks"
@@ -87,16 +87,17 @@ def update_units_state(feed_batch: DataFrame, store: TableStore) -> None:
     finds nothing left to change.  A date's week and a part's type never
     change once seen, so earlier contributions keep their groups.
     """
-    clean = clean_sales(feed_batch)
+    clean = keep(clean_sales(feed_batch).select(
+        "chave_negocio", *S.ORDER_COLUMNS, *KEPT_COLUMNS, "Week", "Type"), "clean-lines", "zstd")
     _merge(store, DATES, clean, ["SalesDate"], ["Week"], first_row_per_key)
     _merge(store, PRODUCTS, clean, ["PN"], ["Type"], first_row_per_key)
 
     keyed = clean.filter(F.col("chave_negocio").isNotNull())
-    latest = last_row_per_key(keyed, ["chave_negocio"], KEPT_COLUMNS)
+    latest = cut_lineage(last_row_per_key(keyed, ["chave_negocio"], KEPT_COLUMNS))
     touched = {r[0] for r in latest.select(sale_month().alias("m")).distinct().collect()}
     parts = store.parts(KEPT) if store.has(KEPT) else {}
     affected = [p for p in parts if p in touched or p == WHOLE]
-    keep = {p: path for p, path in parts.items() if p not in affected}
+    unchanged = {p: path for p, path in parts.items() if p not in affected}
     columns = ["chave_negocio", *S.ORDER_COLUMNS, *KEPT_COLUMNS]
     old = store.read(KEPT, affected).select(*columns) if affected else None
     rows = latest.select(*columns) if old is None else old.unionByName(latest.select(*columns))
@@ -113,7 +114,7 @@ def update_units_state(feed_batch: DataFrame, store: TableStore) -> None:
               .agg(F.sum("units").alias("units"), F.sum("n_lines").alias("n_lines"))
               .filter(F.col("n_lines") != 0))
     store.replace_parts(KEPT, merged.withColumn("_sale_month", sale_month()), "_sale_month",
-                        keep, together={UNITS_REPORT: report})
+                        unchanged, together={UNITS_REPORT: report})
 
 
 def stream_units_by_week(spark: SparkSession, landing: str, state_root: str,
