@@ -30,7 +30,7 @@ from sellstar.plans import checks as K
 from sellstar.plans import load as L
 from sellstar.plans import model as M
 from sellstar.plans.clean import clean_sales
-from sellstar.session import cut_lineage
+from sellstar.session import keep
 from sellstar.sources.exports import export_dimensions, export_fact_backup
 from sellstar.sources.feeds import ingest_feeds, ragged_csv_lines
 from sellstar.sources.store import WHOLE, TableStore
@@ -65,8 +65,8 @@ def seed_store(store: TableStore, tables: dict[str, DataFrame]) -> None:
 
 def prepare_batch(feed: DataFrame,
                   excluded_distributor: str = S.EXCLUDED_DISTRIBUTOR) -> WeeklyBatch:
-    """Clean and materialise a batch of feed lines (lineage cut in the checkpoint folder)."""
-    clean = cut_lineage(clean_sales(feed, excluded_distributor=excluded_distributor))
+    """Clean a batch of feed lines and keep it for all stages in the shared folder."""
+    clean = keep(clean_sales(feed, excluded_distributor=excluded_distributor), "clean-lines", "zstd")
     return WeeklyBatch(clean=clean, accepted=L.accepted_lines(clean))
 
 
@@ -114,14 +114,14 @@ def merge_fact(batch: WeeklyBatch, store: TableStore) -> DataFrame:
                .select(L.sale_month().alias("m")).distinct().collect()}
     parts = store.parts("star_fact")
     affected = [p for p in parts if p in touched or p == WHOLE]
-    keep = {p: path for p, path in parts.items() if p not in affected}
+    unchanged = {p: path for p, path in parts.items() if p not in affected}
     stored = store.read("star_fact", affected) if affected else spark.createDataFrame([], schema)
     next_id = L.max_key(store.read("star_fact"), "fato_id") + 1
     merged = L.fact_upsert(batch.accepted, store.read("star_date"),
                            store.read("star_sale_type"), store.read("star_product"),
                            stored.to(schema), next_id=next_id)
     return store.replace_parts("star_fact", merged.withColumn("_sale_month", L.sale_month()),
-                               "_sale_month", keep)
+                               "_sale_month", unchanged)
 
 
 def star_of(store: TableStore) -> dict[str, DataFrame]:
