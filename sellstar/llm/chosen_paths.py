@@ -7,7 +7,8 @@ child, and sends each set on to the child of its token.  Small nodes, and those
 hardly splits, are compared exhaustively.  A tree may part a similar pair, so independent trees are
 added until a pair at the limit is missed by all with a probability of at most ``1 - RECALL``.
 
-Pairs that come together are confirmed on their full shingle sets.
+Sets that come together and have similar sketches form classes.  Within a class, links are confirmed
+on the full shingle sets, each of which is read once for that.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SMALL_NODE = 24
 UNSPLIT_SHARE = 0.5
 #: Exhaustive comparisons of larger nodes are dealt out in parts of about so many sets.
 PART_SETS = 2000
+#: Classes are dealt out in parts of about so many shingles, where each set counts as at least so many.
+PART_SHINGLES, LEAST_SHINGLES = 1 << 20, 128
 #: Standard deviations that the agreement of two sketches may fall short of the limit (a loss of 1e-5).
 MARGIN = 4.3
 
@@ -80,65 +83,134 @@ def children(node: Column, level: int, percent: int) -> Column:
                      .otherwise(F.array(child(chosen))))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap enough."""
+def least_agreement(percent: int) -> float:
+    """Places of two sketches that agree at least if their sets are similar enough."""
+    limit = percent / 100
+    return TOKENS * limit - MARGIN * math.sqrt(TOKENS * limit * (1 - limit))
 
-    def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            yield doc_id, shingle_set(text, size).view(np.int64)
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = keep(map_rows(near(docs, ids, "left_semi"), sets, "doc_id long, shingles array<long>",
-                         batch_rows=200).dropDuplicates(["doc_id"]), "full-sets")
-    firsts = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")).join(
-        pairs.groupBy("a").agg(F.count("*").alias("members")), "a")
-    seconds = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (join_groups(pairs, firsts, "a", "b").join(seconds, "b")
-            .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches agree."""
+    least = least_agreement(percent)
+
+    def compare(rows: list[tuple]) -> Iterator[tuple]:
+        a, b, of_a, of_b = zip(*rows, strict=True)
+        same = np.frombuffer(b"".join(of_a), np.uint8) == np.frombuffer(b"".join(of_b), np.uint8)
+        for at in np.flatnonzero(np.count_nonzero(same.reshape(-1, TOKENS), axis=1) >= least).tolist():
+            yield a[at], b[at]
 
+    firsts = keep(pairs.groupBy("a").agg(F.count("*").alias("members")).join(
+        sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("of_a")), "a"), "firsts")
+    seconds = sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("of_b"))
+    return map_rows(join_groups(pairs, firsts, "a", "b").join(seconds, "b").select("a", "b", "of_a", "of_b"),
+                    compare, "a long, b long")
 
-def close_pairs(percent: int, nearest: bool):
+
+def close_pairs(percent: int):
     """A generator of pairs whose sketches agree, from rows in order of node and part.
 
-    With ``nearest``, each set comes only with the one that it agrees with most.
+    A pair of classes that other pairs have already brought together is left out, so there are fewer
+    pairs than sets, however many of them are alike.
     """
-    limit = percent / 100
-    agree = TOKENS * limit - MARGIN * math.sqrt(TOKENS * limit * (1 - limit))
+    least = least_agreement(percent)
 
     def search(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
         for (_, low, high), rows in groupby(chain.from_iterable(batches), lambda row: row[:3]):
             _, _, _, classes, ids, sizes, own, sketches = zip(*rows, strict=True)
-            classes, sizes = np.array(classes), np.array(sizes)
-            known, count = np.unique(classes, return_counts=True)
+            _, classes, count = np.unique(classes, return_inverse=True, return_counts=True)
             # Sets of the largest class are only compared with others, which follow them.
-            order = np.argsort(classes != known[count.argmax()], kind="stable")
-            classes, sizes, ids, sides = classes[order], sizes[order], np.array(ids)[order], np.array(own)[order]
+            order = np.argsort(classes != count.argmax(), kind="stable")
+            classes, sizes, ids, sides = (np.array(values)[order] for values in (classes, sizes, ids, own))
             points = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, TOKENS)[order]
             for at in range(int(count.max()), len(ids), 64):
                 end = min(at + 64, len(ids))
                 same = np.count_nonzero(points[at:end, None] == points[None, :end], axis=2)
-                a, b = np.nonzero(same >= agree)
+                a, b = np.nonzero(same >= least)
                 a += at
                 fits = (b < a) & (classes[a] != classes[b])
                 fits &= 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
                 if low < high:  # pairs within a part are found where it meets itself
                     fits &= sides[a] != sides[b]
-                if nearest and fits.any():
-                    a, b, best = a[fits], b[fits], same[a[fits] - at, b[fits]]
-                    order = np.lexsort((-best, a))
-                    a, b = a[order], b[order]
-                    fits = np.r_[True, a[1:] != a[:-1]]
-                for i, j in zip(ids[a[fits]].tolist(), ids[b[fits]].tolist(), strict=True):
-                    yield min(i, j), max(i, j)
+                a, b = a[fits], b[fits]
+                _, first = np.unique(a * len(count) + classes[b], return_index=True)
+                for i, j in zip(a[first].tolist(), b[first].tolist(), strict=True):
+                    if classes[i] != classes[j]:
+                        yield int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))
+                        classes[classes == classes[j]] = classes[i]
+
+    return search
+
+
+def linked_sets(percent: int):
+    """A generator of links between full shingle sets, from rows in order of class and part.
+
+    Each pair of a class is compared unless links already lead from one set to the other.
+    """
+    least = least_agreement(percent)
+
+    def search(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
+        for (_, low, high), rows in groupby(chain.from_iterable(batches), lambda row: row[:3]):
+            _, _, _, ids, own, sketches, sets = zip(*rows, strict=True)
+            sides, sizes = np.array(own), np.array([len(s) // 8 for s in sets])
+            points = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, TOKENS)
+            known, codes = np.unique(np.frombuffer(b"".join(sets), np.int64), return_inverse=True)
+            sets, group = np.split(codes, np.cumsum(sizes)[:-1]), np.arange(len(ids))
+            held = np.zeros(len(known), bool)
+            for a in range(1, len(ids)):
+                same = np.count_nonzero(points[:a] == points[a], axis=1)
+                fits = (same >= least) & (
+                    100 * np.minimum(sizes[:a], sizes[a]) >= percent * np.maximum(sizes[:a], sizes[a]))
+                if low < high:
+                    fits &= sides[:a] != sides[a]
+                left, some = np.flatnonzero(fits), 1
+                left = left[np.argsort(-same[left], kind="stable")]
+                held[sets[a]] = True
+                while len(left):  # the likeliest first: its links often spare the others
+                    now, left = left[:some], left[some:]
+                    both = np.array([np.count_nonzero(held[sets[b]]) for b in now])
+                    for b in now[100 * both >= percent * (sizes[now] + sizes[a] - both)]:
+                        if group[b] != group[a]:
+                            yield ids[b], ids[a]
+                            group[group == group[b]] = group[a]
+                    left, some = left[group[left] != group[a]], 4 * some
+                held[sets[a]] = False
 
     return search
 
 
+def confirmed(classed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between full shingle sets that hold together all that is linked within a class."""
+
+    def sets(rows: list[tuple]) -> Iterator[tuple]:
+        for doc_id, text, *others in rows:
+            yield doc_id, *others, shingle_set(text, size).tobytes()
+
+    parts = F.least(F.ceil(F.col("shingles") / PART_SHINGLES), "members").cast("int")
+    classes = keep(classed.groupBy("class").agg(
+        F.count("*").alias("members"), F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES))).alias("shingles"),
+    ).where("members > 1").select("class", "members", parts.alias("parts")), "classes")
+    members = keep(join_groups(classed.select("class", "doc_id", "sketch"), classes, "class", "doc_id")
+                   .select("doc_id", "class", "parts", "sketch"), "class-members")
+    full = map_rows(near(docs, members, "left_semi").join(members, "doc_id").select(
+        "doc_id", "text", "class", "parts", "sketch"), sets,
+        "doc_id long, class long, parts int, sketch binary, shingles binary", batch_rows=200)
+    return map_rows(in_parts(full.dropDuplicates(["doc_id"]), "class").select(
+        "class", "low", "high", "doc_id", "own", "sketch", "shingles"), linked_sets(percent), "a long, b long",
+        whole_task=True)
+
+
+def in_parts(rows: DataFrame, group: str) -> DataFrame:
+    """Rows in order of group and of each two of its ``parts``, so that any two rows of a group meet."""
+    return (rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .repartition(group, "low", "high").sortWithinPartitions(group, "low", "high"))
+
+
 def grow(sets: DataFrame, first_tree: int, trees: int, percent: int) -> tuple[DataFrame, int]:
     """The final nodes of some trees (node, doc_id, members) and how many levels they have.
 
-    Nodes with sets of one class only, between which no link is missing, are left out.
+    Nodes with sets of one class only, which are compared anyway, are left out.
     """
     roots = F.explode(F.expr(f"sequence({first_tree}L, {first_tree + trees - 1}L)"))
     rows = sets.select("doc_id", "class", "tokens", roots.alias("node"), F.lit(0).alias("above"))
@@ -161,24 +233,20 @@ def grow(sets: DataFrame, first_tree: int, trees: int, percent: int) -> tuple[Da
             sets.select("doc_id", "tokens"), "doc_id")
 
 
-def in_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets with a ``class`` for each group that the links found so far hold together."""
-    return keep(sets.join(components(links), "doc_id", "left").select(
+def in_classes(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets with a ``class`` for each group that the pairs found so far hold together."""
+    return keep(sets.join(components(pairs), "doc_id", "left").select(
         "doc_id", "n_shingles", "tokens", "sketch", F.coalesce("component_id", "doc_id").alias("class")),
         "classed-sets")
 
 
-def candidates(sets: DataFrame, ended: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs (a, b) of different classes that a final node holds and whose sketches agree."""
-    parts = F.ceil(F.col("members") / PART_SETS).cast("int")
-    placed = (ended.withColumn("parts", parts)
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .join(sets.select("doc_id", "class", "n_shingles", "sketch"), "doc_id")
-              .select("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                      "class", "doc_id", "n_shingles", "own", "sketch"))
-    nodes = placed.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
-    return map_rows(nodes, close_pairs(percent, nearest), "a long, b long", whole_task=True).distinct()
+def candidates(sets: DataFrame, ended: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that bring together the classes of all sets that share a final node and are alike."""
+    placed = ended.withColumn("parts", F.ceil(F.col("members") / PART_SETS).cast("int")).join(
+        sets.select("doc_id", "class", "n_shingles", "sketch"), "doc_id")
+    return map_rows(in_parts(placed, "node").select(
+        "node", "low", "high", "class", "doc_id", "n_shingles", "own", "sketch"), close_pairs(percent),
+        "a long, b long", whole_task=True).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
@@ -209,7 +277,7 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
         first, F.count("*").alias("members")).select("same", "members", "first.*"), "distinct-sets")
 
     # Large groups mostly hang together by their first set.  Finding that before spares comparing all
-    # their pairs: sets meet if they agree on two tokens.
+    # their pairs in each tree: sets meet if they agree on two tokens.
     pair = F.explode(F.array(*[F.xxhash64(F.lit(at), F.substring("tokens", at, 8)) for at in range(1, 65, 8)]))
     met = sets.select("doc_id", pair.alias("node"))
     nodes = keep(met.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("members"))
@@ -218,19 +286,16 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
                    .agg(F.count("*").alias("times")).groupBy("doc_id")
                    .agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a"))
                    .select("a", F.col("doc_id").alias("b")), "first-pairs")
-    links = keep(confirmed(nearest, docs, size, percent), "first-links")
-    classed = in_classes(sets, links)
+    pairs = keep(alike(nearest, sets, percent), "alike-pairs")
+    classed = in_classes(sets, pairs)
 
     trees, wanted = 0, trees_needed(2, percent, recall)
     while trees < wanted:
         ended, levels = grow(classed, trees, wanted - trees, percent)
-        # Each set's nearest neighbour joins most of what belongs together; then only pairs that are
-        # still apart are compared, which are few even where thousands of sets are alike.
-        for nearest in (True, False):
-            pairs = keep(candidates(classed, ended, percent, nearest), "close-pairs")
-            links = links.unionByName(keep(confirmed(pairs, docs, size, percent), "tree-links"))
-            classed = in_classes(sets, links)
+        pairs = pairs.unionByName(keep(candidates(classed, ended, percent), "close-pairs"))
+        classed = in_classes(sets, pairs)
         trees, wanted = wanted, trees_needed(levels, percent, recall)
+    links = keep(confirmed(classed, docs, size, percent), "set-links")
 
     groups = sets.join(components(links), "doc_id", "left").select(
         "same", "members", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -31,6 +31,7 @@ def grouped(rows: dict[int, str | None]) -> dict[int, tuple[int, int]]:
 def test_groups_equal_all_pairs(spark, monkeypatch, texts):
     monkeypatch.setattr(chosen_paths, "SMALL_NODE", 10)
     monkeypatch.setattr(chosen_paths, "PART_SETS", 20)
+    monkeypatch.setattr(chosen_paths, "PART_SHINGLES", 2000)
     monkeypatch.setattr(links, "HOT_ROWS", 60)
     pick, rows = random.Random(4), dict(texts)
     for i in range(100, 260):  # near copies on both sides of the limit, and chains of them
@@ -60,3 +61,13 @@ def test_tokens_agree_as_often_as_sets_overlap():
 def test_more_levels_need_more_trees():
     needed = [trees_needed(levels, 80, 0.99999) for levels in range(1, 6)]
     assert needed == sorted(needed) and needed[0] > trees_needed(1, 80, 0.9)
+
+
+def test_sets_that_are_all_alike_make_few_pairs(spark):
+    # Made-up sketches: any two of them agree, and no two sets have a class in common.
+    rows = [(i, i, 100, bytes([i % 7] * 8 + [1] * 56)) for i in range(1, 401)]
+    sets = spark.createDataFrame(rows, "doc_id long, class long, n_shingles long, sketch binary")
+    ended = sets.selectExpr("explode(array(1L, 2L)) AS node", "doc_id", "400L AS members")
+    pairs = chosen_paths.candidates(sets, ended, 80)
+    assert pairs.count() < 2 * len(rows)
+    assert {r.component_id for r in links.components(pairs).collect()} == {1}
