@@ -66,8 +66,10 @@ def seed_store(store: TableStore, tables: dict[str, DataFrame]) -> None:
 def prepare_batch(feed: DataFrame,
                   excluded_distributor: str = S.EXCLUDED_DISTRIBUTOR) -> WeeklyBatch:
     """Clean a batch of feed lines and keep it for all stages in the shared folder."""
-    clean = keep(clean_sales(feed, excluded_distributor=excluded_distributor), "clean-lines", "zstd")
-    return WeeklyBatch(clean=clean, accepted=L.accepted_lines(clean))
+    clean = clean_sales(feed, excluded_distributor=excluded_distributor)
+    # Every stage reads the accepted lines; a kept flag spares each of them the columns that decide it.
+    kept = keep(clean.withColumn("_accepted", L.reject_reason(clean).isNull()), "clean-lines", "zstd")
+    return WeeklyBatch(clean=kept.drop("_accepted"), accepted=kept.filter("_accepted").drop("_accepted"))
 
 
 def _stop(stage: str, stop_after: str | None) -> None:

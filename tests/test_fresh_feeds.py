@@ -35,3 +35,20 @@ def test_filters_use_parsed_values(spark, small):
     plan = jobs.clean_sales(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("Generate")]
     assert "isnotnull(SalesDate" in above and "try_to_date" not in above
+    assert "RLIKE(SalesDate" not in above and "RLIKE(QTY" not in above
+
+
+def test_each_text_is_parsed_once_a_line(spark, small):
+    plan = jobs.clean_sales(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{4}\\z") <= 2  # the pattern of day-first dates, for each of the two feeds
+    for code in ("Tier1_PartnerCode", "Tier2_PartnerCode", "EndCustomer_Code"):
+        assert plan.count(f"replace(replace(replace({code}") == 1
+
+
+def test_dates_are_real_and_in_range(spark):
+    texts = {"1/2/2024": "2024-02-01", "31/12/2262": None, "31/2/2024": None, "29/02/2023": None, "0/1/2024": None,
+             "1/13/2024": None, "29/02/2024": "2024-02-29", "1/1/1600": None, "45000.7": "2023-03-15", "9e9": None,
+             " 1/2/2024": None, "1/2/24": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "d string").select(
+        "d", X.normalize_date("d").cast("string").alias("day")).collect()
+    assert {r.d: r.day for r in rows} == texts
